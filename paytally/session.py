@@ -18,15 +18,18 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Without that setting, jobs fall back to a folder under the SQL warehouse
+    (``spark.sql.warehouse.dir``), the location Spark itself uses for shared
+    tables.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a folder on shared storage "
-            "that every executor can write to"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = os.path.join(warehouse, "_paytally_work")
     return root
 
 

@@ -63,17 +63,35 @@ def _decoded_element(e: Column) -> Column:
     return F.struct(*fields, F.coalesce(ok_all, F.lit(False)).alias("ok"))
 
 
-def decode_payment_array(value: Column) -> Column:
-    """Typed payments of a message, or null when the message is rejected.
+def payment_items(value: Column) -> Column:
+    """Every element of a message as a typed payment struct with an ``ok`` flag.
 
     Returns ``array<struct<customerId, brandID, saleOrderId, paymentType,
-    transactionTypeId, payTime, totalAmount, ok>>``; ``[]`` gives an empty
-    array, a rejected message gives null.
+    transactionTypeId, payTime, totalAmount, ok>>``, or null when the text
+    is not a JSON array of objects.  ``message_accepted`` turns it into the
+    message's verdict.
     """
     parsed = F.from_json(value, "array<map<string,string>>", STRICT_JSON)
-    items = F.transform(parsed, _decoded_element)
-    accepted = value.rlike(_ARRAY_START) & F.forall(items, lambda x: x["ok"])
-    return F.when(F.coalesce(accepted, F.lit(False)), items)
+    return F.transform(parsed, _decoded_element)
+
+
+def message_accepted(value: Column, items: Column) -> Column:
+    """True when the message opens with an array and every element is ``ok``.
+
+    ``items`` should be a column already holding ``payment_items(value)``:
+    referring to it by name keeps the JSON parse from running twice.
+    """
+    return F.coalesce(value.rlike(_ARRAY_START) & F.forall(items, lambda x: x["ok"]), F.lit(False))
+
+
+def decode_payment_array(value: Column) -> Column:
+    """Typed payments of a message, or null when the message is rejected.
+
+    A convenience for single expressions; it refers to the parse twice, so
+    jobs use ``payment_items`` and ``message_accepted`` in two projections.
+    """
+    items = payment_items(value)
+    return F.when(message_accepted(value, items), items)
 
 
 def payment_message(prefix: str = "") -> Column:

@@ -1,0 +1,286 @@
+"""Quiet-period summaries on a stream, in event time.
+
+A keyed stateful processor (``transformWithStateInPandas``) keeps, per KEY,
+the lifetime count and sum of the payments it has already summarised, plus
+the payments of bursts that may still grow.  A burst whose last payment is
+at time ``e`` is closed once the watermark passes ``e + gap``: any later
+payment is at or after the watermark, so it cannot join the burst.  Closed
+bursts are emitted in order, each with the key's cumulative totals, and are
+never revised.  An event-time timer per key fires when the earliest pending
+burst can close, so an idle key still emits.
+
+A payment whose record time is older than the watermark when it is read is
+*late*: it would belong to history already emitted.  It is dropped and
+reported with its position.  To see such rows at all, the processor reads
+event time from a plain column: Spark drops rows older than the watermark
+before a stateful operator whose input carries the watermark column.
+
+The watermark (``withWatermark``) is the greatest record time of earlier
+micro-batches less ``delay``.  Opening totals per key, from an earlier run's
+store, enter as the processor's initial state, so a restart from the
+checkpoint does not add them again.
+
+State per key is bounded by the payments of the last ``delay + gap`` of event
+time; a key's rows within one micro-batch are handled by one task.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import sys
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from paytally.functions.keys import summary_id
+from paytally.functions.timing import DEFAULT_GAP, interval_text, micros
+from paytally.schemas import KEY, TOTAL
+
+# The processor runs in Python workers on executors: ship this module's code
+# with the query instead of requiring the package on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+DEFAULT_DELAY = dt.timedelta(minutes=1)
+
+SUMMARY = "summary"
+DROPPED = "dropped"
+
+# Columns handed to the processor.
+INPUT_COLUMNS = [
+    "customerId",
+    "paymentType",
+    "t_us",
+    "src_partition",
+    "src_offset",
+    "pos",
+    "brandID",
+    "transactionTypeId",
+    "amount",
+]
+
+EVENTS = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("customerId", T.IntegerType()),
+        T.StructField("paymentType", T.IntegerType()),
+        T.StructField("brandID", T.IntegerType()),
+        T.StructField("transactionTypeId", T.IntegerType()),
+        T.StructField("useTime", T.LongType()),
+        T.StructField("total", T.StringType()),
+        T.StructField("t_us", T.LongType()),
+        T.StructField("src_partition", T.LongType()),
+        T.StructField("src_offset", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+    ]
+)
+_EVENT_COLUMNS = EVENTS.fieldNames()
+
+# One value per key: lifetime count and sum (in cents), the pending timer,
+# and the payments of bursts that may still grow, packed as text - one read
+# and at most one write per key and batch, as each state call is a round trip
+# to the JVM.
+_STATE = T.StructType(
+    [
+        T.StructField("use_time", T.LongType()),
+        T.StructField("total_cents", T.StringType()),
+        T.StructField("timer_ms", T.LongType()),
+        T.StructField("pending", T.StringType()),
+    ]
+)
+
+# A pending payment: (t_us, src_partition, src_offset, pos, brandID,
+# transactionTypeId, amount in cents).  Tuples sort in ORDER.
+Pending = tuple[int, int, int, int, int, int, int]
+
+
+class QuietPeriodProcessor(StatefulProcessor):
+    """Per key: lifetime totals, pending payments, one event-time timer."""
+
+    def __init__(self, gap_us: int):
+        self.gap_us = gap_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("quiet_period", _STATE)
+
+    def _load(self) -> tuple[int, int, int | None, str]:
+        current = self.state.get()
+        if current is None:
+            return 0, 0, None, ""
+        use_time, total_cents, timer_ms, pending = current
+        timer = None if timer_ms is None or pd.isna(timer_ms) else int(timer_ms)
+        return int(use_time), int(total_cents), timer, pending or ""
+
+    def _advance(self, key: tuple, loaded: tuple, pending: list[Pending], watermark_ms: int) -> list[tuple]:
+        """Emit every closed burst of ``pending`` in order; keep the rest in state."""
+        use_time, total_cents, timer_ms, packed_before = loaded
+        pending.sort()
+        gap = self.gap_us
+        watermark_us = watermark_ms * 1000
+        out: list[tuple] = []
+        n = len(pending)
+        i = 0
+        while i < n:
+            j = i
+            while j + 1 < n and pending[j + 1][0] - pending[j][0] <= gap:
+                j += 1
+            if pending[j][0] + gap >= watermark_us:
+                break
+            for k in range(i, j + 1):
+                total_cents += pending[k][6]
+            use_time += j + 1 - i
+            last = pending[j]
+            out.append((SUMMARY, key[0], key[1], last[4], last[5], use_time, _cents_text(total_cents),
+                        last[0], None, None, None))
+            i = j + 1
+        rest = pending[i:]
+        new_timer = None
+        if rest:
+            j = 0
+            while j + 1 < len(rest) and rest[j + 1][0] - rest[j][0] <= gap:
+                j += 1
+            new_timer = (rest[j][0] + gap) // 1000 + 1
+        if new_timer != timer_ms:
+            if timer_ms is not None:
+                self.handle.deleteTimer(timer_ms)
+            if new_timer is not None:
+                self.handle.registerTimer(new_timer)
+        packed = ";".join("|".join(map(str, p)) for p in rest)
+        if out or new_timer != timer_ms or packed != packed_before:
+            self.state.update((use_time, str(total_cents), new_timer, packed))
+        return out
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        if all(pd.isna(k) for k in key):
+            # Control records (such as an end-of-input marker) move event
+            # time forward but are never counted.
+            return
+        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
+        loaded = self._load()
+        pending = _unpack(loaded[3])
+        seen = {p[1:4] for p in pending}
+        out: list[tuple] = []
+        for pdf in rows:
+            columns = (pdf[c] for c in ["t_us", "src_partition", "src_offset", "pos", "brandID", "transactionTypeId", "amount"])
+            for t_us, part, offset, pos, brand, ttype, amount in zip(*columns):
+                position = (int(part), int(offset), int(pos))
+                if position in seen:
+                    continue
+                seen.add(position)
+                cents = int(Decimal(amount).scaleb(2))
+                if t_us < watermark_us:
+                    out.append((DROPPED, key[0], key[1], int(brand), int(ttype), None, _cents_text(cents),
+                                int(t_us), *position))
+                else:
+                    pending.append((int(t_us), *position, int(brand), int(ttype), cents))
+        out += self._advance(key, loaded, pending, watermark_us // 1000)
+        if out:
+            yield pd.DataFrame(out, columns=_EVENT_COLUMNS)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        loaded = self._load()
+        out = self._advance(key, loaded, _unpack(loaded[3]), timerValues.getCurrentWatermarkInMs())
+        if out:
+            yield pd.DataFrame(out, columns=_EVENT_COLUMNS)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        row = initialState.iloc[0]
+        cents = int(Decimal(str(row["opening_total"])).scaleb(2))
+        self.state.update((int(row["opening_use_time"]), str(cents), None, ""))
+
+    def close(self) -> None:
+        pass
+
+
+def _cents_text(cents: int) -> str:
+    return str(Decimal(cents).scaleb(-2))
+
+
+def _unpack(text: str) -> list[Pending]:
+    if not text:
+        return []
+    return [tuple(int(v) for v in row.split("|")) for row in text.split(";")]
+
+
+def processor_input(payments: DataFrame, delay: dt.timedelta | float = DEFAULT_DELAY) -> DataFrame:
+    """Payments with a watermark on record_ts, projected for the processor.
+
+    Event time leaves as the plain ``t_us`` column, so late rows reach the
+    processor (which reports them) instead of being dropped silently.
+    """
+    watermarked = payments.withWatermark("record_ts", interval_text(delay))
+    return watermarked.select(
+        "customerId",
+        "paymentType",
+        F.unix_micros("record_ts").alias("t_us"),
+        "src_partition",
+        "src_offset",
+        "pos",
+        "brandID",
+        "transactionTypeId",
+        F.col("totalAmount").alias("amount"),
+    )
+
+
+def quiet_period_events(
+    payments: DataFrame,
+    gap: dt.timedelta | float = DEFAULT_GAP,
+    delay: dt.timedelta | float = DEFAULT_DELAY,
+    opening: DataFrame | None = None,
+) -> DataFrame:
+    """The processor's output stream: closed-burst summaries and dropped payments.
+
+    ``opening`` (customerId, paymentType, opening_use_time, opening_total) is
+    a batch DataFrame of opening totals, used when the checkpoint is new.
+    """
+    grouped = processor_input(payments, delay).groupBy(*KEY)
+    processor = QuietPeriodProcessor(micros(gap))
+    if opening is None:
+        return grouped.transformWithStateInPandas(
+            statefulProcessor=processor, outputStructType=EVENTS, outputMode="Append", timeMode="EventTime"
+        )
+    initial = opening.select(
+        *KEY,
+        F.col("opening_use_time").cast("bigint").alias("opening_use_time"),
+        F.col("opening_total").cast("string").alias("opening_total"),
+    ).groupBy(*KEY)
+    return grouped.transformWithStateInPandas(
+        statefulProcessor=processor,
+        outputStructType=EVENTS,
+        outputMode="Append",
+        timeMode="EventTime",
+        initialState=initial,
+    )
+
+
+def summaries_of(events: DataFrame, gap: dt.timedelta | float = DEFAULT_GAP) -> DataFrame:
+    """Summary rows of a batch of processor output."""
+    return events.filter(F.col("kind") == SUMMARY).select(
+        summary_id("customerId", "paymentType", "useTime").alias("customerPaymentId"),
+        "customerId",
+        "brandID",
+        "paymentType",
+        "transactionTypeId",
+        "useTime",
+        F.col("total").cast(TOTAL).alias("totalAmount"),
+        F.timestamp_micros(F.col("t_us") + F.lit(micros(gap))).alias("emit_ts"),
+    )
+
+
+def dropped_of(events: DataFrame) -> DataFrame:
+    """Payments reported as dropped for lateness, with their positions."""
+    return events.filter(F.col("kind") == DROPPED).select(
+        "src_partition",
+        "src_offset",
+        "pos",
+        "customerId",
+        "paymentType",
+        F.timestamp_micros("t_us").alias("record_ts"),
+        F.col("total").cast("decimal(18,2)").alias("totalAmount"),
+    )

@@ -67,3 +67,16 @@ def local_session(app: str = "paytally", cores: int = 8, checkpoint_dir: str | N
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a streaming checkpoint already holds committed progress."""
+    return path_exists(spark, os.path.join(checkpoint, "offsets"))

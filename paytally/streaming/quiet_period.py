@@ -48,6 +48,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_DELAY = dt.timedelta(minutes=1)
 
+# The key of control records.  Payment keys are never null when they reach
+# the processor (null-key rows are left out before grouping), and this value
+# of both key columns is reserved for records that only move event time.
+CONTROL_KEY = (-(2**31), -(2**31))
+
 SUMMARY = "summary"
 DROPPED = "dropped"
 
@@ -81,12 +86,15 @@ EVENTS = T.StructType(
 )
 _EVENT_COLUMNS = EVENTS.fieldNames()
 
-# One value per key: lifetime count and sum (in cents), the pending timer,
-# and the payments of bursts that may still grow, packed as text - one read
-# and at most one write per key and batch, as each state call is a round trip
-# to the JVM.
+# One value per key: the key itself (timer callbacks after a restart may not
+# receive it), lifetime count and sum (in cents), the pending timer, and the
+# payments of bursts that may still grow, packed as text - one read and at
+# most one write per key and batch, as each state call is a round trip to the
+# JVM.
 _STATE = T.StructType(
     [
+        T.StructField("key_customer", T.IntegerType()),
+        T.StructField("key_payment_type", T.IntegerType()),
         T.StructField("use_time", T.LongType()),
         T.StructField("total_cents", T.StringType()),
         T.StructField("timer_ms", T.LongType()),
@@ -109,17 +117,19 @@ class QuietPeriodProcessor(StatefulProcessor):
         self.handle = handle
         self.state = handle.getValueState("quiet_period", _STATE)
 
-    def _load(self) -> tuple[int, int, int | None, str]:
+    def _load(self, key: tuple | None) -> tuple:
+        given = (int(key[0]), int(key[1])) if key is not None and not any(pd.isna(k) for k in key) else None
         current = self.state.get()
         if current is None:
-            return 0, 0, None, ""
-        use_time, total_cents, timer_ms, pending = current
+            return given, 0, 0, None, ""
+        customer, payment_type, use_time, total_cents, timer_ms, pending = current
+        stored = None if customer is None or pd.isna(customer) else (int(customer), int(payment_type))
         timer = None if timer_ms is None or pd.isna(timer_ms) else int(timer_ms)
-        return int(use_time), int(total_cents), timer, pending or ""
+        return given or stored, int(use_time), int(total_cents), timer, pending or ""
 
-    def _advance(self, key: tuple, loaded: tuple, pending: list[Pending], watermark_ms: int) -> list[tuple]:
+    def _advance(self, loaded: tuple, pending: list[Pending], watermark_ms: int) -> list[tuple]:
         """Emit every closed burst of ``pending`` in order; keep the rest in state."""
-        use_time, total_cents, timer_ms, packed_before = loaded
+        key, use_time, total_cents, timer_ms, packed_before = loaded
         pending.sort()
         gap = self.gap_us
         watermark_us = watermark_ms * 1000
@@ -153,17 +163,19 @@ class QuietPeriodProcessor(StatefulProcessor):
                 self.handle.registerTimer(new_timer)
         packed = ";".join("|".join(map(str, p)) for p in rest)
         if out or new_timer != timer_ms or packed != packed_before:
-            self.state.update((use_time, str(total_cents), new_timer, packed))
+            self.state.update((key[0], key[1], use_time, str(total_cents), new_timer, packed))
         return out
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        if all(pd.isna(k) for k in key):
+        if tuple(int(k) for k in key) == CONTROL_KEY:
             # Control records (such as an end-of-input marker) move event
             # time forward but are never counted.
+            for _ in rows:
+                pass
             return
         watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
-        loaded = self._load()
-        pending = _unpack(loaded[3])
+        loaded = self._load(key)
+        pending = _unpack(loaded[4])
         seen = {p[1:4] for p in pending}
         out: list[tuple] = []
         for pdf in rows:
@@ -179,20 +191,20 @@ class QuietPeriodProcessor(StatefulProcessor):
                                 int(t_us), *position))
                 else:
                     pending.append((int(t_us), *position, int(brand), int(ttype), cents))
-        out += self._advance(key, loaded, pending, watermark_us // 1000)
+        out += self._advance(loaded, pending, watermark_us // 1000)
         if out:
             yield pd.DataFrame(out, columns=_EVENT_COLUMNS)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        loaded = self._load()
-        out = self._advance(key, loaded, _unpack(loaded[3]), timerValues.getCurrentWatermarkInMs())
+        loaded = self._load(None)
+        out = self._advance(loaded, _unpack(loaded[4]), timerValues.getCurrentWatermarkInMs())
         if out:
             yield pd.DataFrame(out, columns=_EVENT_COLUMNS)
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
         row = initialState.iloc[0]
         cents = int(Decimal(str(row["opening_total"])).scaleb(2))
-        self.state.update((int(row["opening_use_time"]), str(cents), None, ""))
+        self.state.update((int(key[0]), int(key[1]), int(row["opening_use_time"]), str(cents), None, ""))
 
     def close(self) -> None:
         pass
@@ -215,7 +227,10 @@ def processor_input(payments: DataFrame, delay: dt.timedelta | float = DEFAULT_D
     processor (which reports them) instead of being dropped silently.
     """
     watermarked = payments.withWatermark("record_ts", interval_text(delay))
-    return watermarked.select(
+    # Rows without a key are never counted; grouping them next to real keys
+    # would also disturb how the Python worker receives those keys.
+    keyed = watermarked.filter(F.col("customerId").isNotNull() & F.col("paymentType").isNotNull())
+    return keyed.select(
         "customerId",
         "paymentType",
         F.unix_micros("record_ts").alias("t_us"),

@@ -29,13 +29,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from paytally.functions.timing import DEFAULT_GAP, micros
-from paytally.schemas import KEY
+from paytally.functions.keys import summary_id
+from paytally.schemas import KEY, TOTAL
 
 # Runs in Python workers: ship this module's code with the query.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The key is kept in the value too: timer callbacks use it to label output.
 _STATE = T.StructType(
     [
+        T.StructField("key_customer", T.IntegerType()),
+        T.StructField("key_payment_type", T.IntegerType()),
         T.StructField("use_time", T.LongType()),
         T.StructField("total", T.StringType()),
         T.StructField("last_ms", T.LongType()),
@@ -70,21 +74,23 @@ class WallClockQuietProcessor(StatefulProcessor):
         self.handle = handle
         self.state = handle.getValueState("summary", _STATE)
 
-    def _current(self):
-        if self.state.exists():
-            return list(self.state.get())
-        return [0, "0.00", None, None, None, False]
+    def _current(self, key=None):
+        current = self.state.get()
+        if current is not None:
+            return list(current)
+        return [int(key[0]), int(key[1]), 0, "0.00", None, None, None, False]
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True)
         batch = batch.drop_duplicates(subset=["src_partition", "src_offset", "pos"])
         batch = batch.sort_values(_ORDER, kind="mergesort")
-        use_time, total, _, _, _, _ = self._current()
+        customer, payment_type, use_time, total, _, _, _, _ = self._current(key)
         total = Decimal(total) + sum((Decimal(str(a)) for a in batch["amount"]), Decimal("0.00"))
         last = batch.iloc[-1]
         now_ms = timerValues.getCurrentProcessingTimeInMs()
         self.state.update(
-            (int(use_time) + len(batch), str(total), now_ms, int(last["brandID"]), int(last["transactionTypeId"]), True)
+            (customer, payment_type, int(use_time) + len(batch), str(total), now_ms,
+             int(last["brandID"]), int(last["transactionTypeId"]), True)
         )
         for t in list(self.handle.listTimers()):
             self.handle.deleteTimer(t)
@@ -92,19 +98,22 @@ class WallClockQuietProcessor(StatefulProcessor):
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        use_time, total, last_ms, brand, ttype, pending = self._current()
+        current = self.state.get()
+        if current is None:
+            return
+        customer, payment_type, use_time, total, last_ms, brand, ttype, pending = current
         if not pending or expiredTimerInfo.getExpiryTimeInMs() != last_ms + self.gap_ms:
             return
-        self.state.update((use_time, total, last_ms, brand, ttype, False))
+        self.state.update((customer, payment_type, use_time, total, last_ms, brand, ttype, False))
         yield pd.DataFrame(
-            [(key[0], key[1], brand, ttype, use_time, total, expiredTimerInfo.getExpiryTimeInMs())],
+            [(customer, payment_type, brand, ttype, use_time, total, expiredTimerInfo.getExpiryTimeInMs())],
             columns=_OUTPUT_COLUMNS,
         )
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
         row = initialState.iloc[0]
         self.state.update(
-            (int(row["opening_use_time"]), str(Decimal(str(row["opening_total"]))), None,
+            (int(key[0]), int(key[1]), int(row["opening_use_time"]), str(Decimal(str(row["opening_total"]))), None,
              int(row["brandID"]), int(row["transactionTypeId"]), False)
         )
 
@@ -118,7 +127,8 @@ def wall_clock_summaries(
     opening_snapshot: DataFrame | None = None,
 ) -> DataFrame:
     """The processor's output stream over a payments stream."""
-    rows = payments.select(
+    keyed = payments.filter(F.col("customerId").isNotNull() & F.col("paymentType").isNotNull())
+    rows = keyed.select(
         *KEY,
         F.unix_micros("record_ts").alias("t_us"),
         "src_partition",
@@ -170,3 +180,17 @@ def run_until_quiet(query, gap: dt.timedelta | float = DEFAULT_GAP, settle_s: fl
             break
         time.sleep(0.5)
     query.stop()
+
+
+def summaries_of(events: DataFrame) -> DataFrame:
+    """Typed summary rows of the processor's output."""
+    return events.select(
+        summary_id("customerId", "paymentType", "useTime").alias("customerPaymentId"),
+        "customerId",
+        "brandID",
+        "paymentType",
+        "transactionTypeId",
+        "useTime",
+        F.col("total").cast(TOTAL).alias("totalAmount"),
+        F.timestamp_millis("emit_ms").alias("emit_ts"),
+    )

@@ -22,6 +22,12 @@ Joining the two on (KEY, slice) gives exact key-wide results.  The slice
 table is small; adaptive execution broadcasts it when its measured size
 allows and shuffles it otherwise.  Rows with equal record times always share
 a slice, so ties are ordered by position exactly as a key-wide window would.
+
+The slice table is aggregated straight from the payments (map-side partial
+aggregation, no window), so it reads its input a second time but never
+shuffles payment rows; only the payment level sorts and windows them.  When
+the input is itself the output of a shuffle (deduplication), feeding the scan
+from a landed, already deduplicated table avoids repeating that shuffle.
 """
 
 from __future__ import annotations

@@ -124,9 +124,22 @@ def message_payments(messages: DataFrame) -> DataFrame:
     return dedup.distinct_payments(decode.decode_messages(messages))
 
 
+def landed_message_payments(spark: SparkSession, messages: DataFrame, job: str) -> DataFrame:
+    """Decode and deduplicate messages once into a table, and read it back.
+
+    Jobs that use the payments in more than one branch (the two levels of the
+    sliced scan, or totals beside latest attributes) would otherwise parse
+    every message and shuffle for deduplication once per branch.  The table
+    lives under the shared checkpoint folder, so it also cuts the lineage.
+    """
+    path = os.path.join(session.new_work_dir(spark, job), "payments")
+    message_payments(messages).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_message_quiet_period_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quiet-period summaries straight from the raw payment messages."""
-    payments = message_payments(tables.payment_messages(spark, tables_dir))
+    payments = landed_message_payments(spark, tables.payment_messages(spark, tables_dir), "message-summaries")
     return bursts.quiet_period_summaries(payments, DEFAULT_GAP, deduplicate=False)
 
 
@@ -167,7 +180,7 @@ def run_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_snapshot_after_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store the whole aggregator leaves after the topic, on top of the old store."""
     base = stored_snapshot(spark, tables_dir).drop("updated_ts")
-    payments = message_payments(tables.payment_messages(spark, tables_dir))
+    payments = landed_message_payments(spark, tables.payment_messages(spark, tables_dir), "snapshot-after-run")
     latest = snapshot.upsert_snapshot(base, key_summaries(payments, base))
     path = os.path.join(session.new_work_dir(spark, "snapshot-after-run"), "snapshot")
     latest.write.mode("overwrite").parquet(path)
@@ -219,7 +232,7 @@ def run_aggregation_restart_from_offsets(spark: SparkSession, tables_dir: str) -
         tables.payment_messages(spark, tables_dir), tables.committed_offsets(spark, tables_dir)
     )
     base = stored_snapshot(spark, tables_dir).drop("updated_ts")
-    payments = message_payments(messages)
+    payments = landed_message_payments(spark, messages, "restart-from-offsets")
     work = session.new_work_dir(spark, "restart-from-offsets")
     summaries_path = os.path.join(work, "summaries")
     bursts.quiet_period_summaries(

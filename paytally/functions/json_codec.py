@@ -40,6 +40,10 @@ _ARRAY_START = r"^[ \t\r\n]*\["
 
 _INT_FIELDS = ["customerId", "brandID", "paymentType", "transactionTypeId"]
 
+# An order id given as an object, array or boolean; the string-map parse
+# would keep its JSON text, so the raw message is checked for it instead.
+_ORDER_ID_NOT_SCALAR = r'"saleOrderId"[ \t\r\n]*:[ \t\r\n]*(\{|\[|true|false)'
+
 
 def _decoded_element(e: Column) -> Column:
     """One parsed element as a typed payment struct with an ``ok`` flag."""
@@ -81,7 +85,10 @@ def message_accepted(value: Column, items: Column) -> Column:
     ``items`` should be a column already holding ``payment_items(value)``:
     referring to it by name keeps the JSON parse from running twice.
     """
-    return F.coalesce(value.rlike(_ARRAY_START) & F.forall(items, lambda x: x["ok"]), F.lit(False))
+    return F.coalesce(
+        value.rlike(_ARRAY_START) & ~value.rlike(_ORDER_ID_NOT_SCALAR) & F.forall(items, lambda x: x["ok"]),
+        F.lit(False),
+    )
 
 
 def decode_payment_array(value: Column) -> Column:

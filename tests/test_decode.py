@@ -8,6 +8,7 @@ import json
 import os
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from paytally.operators import decode
@@ -109,6 +110,10 @@ CASES = [
     (None, None),
     ('[{"paymentType":"card-4"}]', None),
     ('[{"totalAmount":1e400}]', None),
+    ('[{"saleOrderId":{"a":1}}]', None),
+    ('[{"saleOrderId":true}]', None),
+    ('[{"saleOrderId":"true"}]', 1),
+    ('[{"saleOrderId":"{x}"}]', 1),
 ]
 
 
@@ -151,8 +156,6 @@ def test_matches_plain_python_decoder(spark, data_dir, folder):
     }
     quarantined = {(r.src_partition, r.src_offset) for r in batch.run_malformed_message_quarantine(spark, tables_dir).collect()}
     expected, rejected = {}, set()
-    import pyarrow.parquet as pq
-
     table = pq.read_table(os.path.join(tables_dir, "payment_messages.parquet")).to_pylist()
     for m in table:
         position = (m["src_partition"], m["src_offset"])

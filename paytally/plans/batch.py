@@ -213,11 +213,13 @@ def unconsumed_messages(messages: DataFrame, committed: DataFrame) -> DataFrame:
     """Messages at or after their partition's committed offset.
 
     A partition without a committed offset starts at its earliest message.
-    The offsets table has one row per partition, so the left join neither
-    drops nor repeats a message.
+    The offsets table has one row per topic partition, so the left join
+    neither drops nor repeats a message, and it is broadcast: its size is
+    bounded by the partition count, while a shuffle join would send each
+    topic partition's messages - possibly a third of the feed - to one task.
     """
     positions = committed.select("src_partition", "next_offset")
-    joined = messages.join(positions, on="src_partition", how="left")
+    joined = messages.join(F.broadcast(positions), on="src_partition", how="left")
     return joined.filter(
         F.col("next_offset").isNull() | (F.col("src_offset") >= F.col("next_offset"))
     ).drop("next_offset")

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -80,3 +82,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
     """Whether a streaming checkpoint already holds committed progress."""
     return path_exists(spark, os.path.join(checkpoint, "offsets"))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Use ``partitions`` shuffle partitions while a stream starts.
+
+    A streaming query copies the session settings when it starts and keeps
+    its state partitioning for the life of its checkpoint, so the count is
+    chosen here once: enough for the cluster, not hundreds of near-empty
+    state stores per micro-batch.  ``None`` leaves the session setting.
+    """
+    if partitions is None:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -152,8 +152,20 @@ def run_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_snapshot_json_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored summary documents as typed snapshot rows; unreadable ones set aside."""
-    return stored_snapshot(spark, tables_dir)
+    """Stored summary documents as typed snapshot rows; unreadable ones set aside.
+
+    Entries whose document cannot be read, or disagrees with its key, are
+    written to a quarantine table beside the work folder.
+    """
+    stored = tables.stored_summaries(spark, tables_dir)
+    path = os.path.join(session.new_work_dir(spark, "store-import"), "quarantined_entries")
+    snapshot.quarantine_snapshot(stored).write.mode("overwrite").parquet(path)
+    return snapshot.import_snapshot(stored)
+
+
+def run_quarantined_store_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store entries that give no opening totals: unreadable, or keyed differently from their document."""
+    return snapshot.quarantine_snapshot(tables.stored_summaries(spark, tables_dir))
 
 
 def run_snapshot_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:

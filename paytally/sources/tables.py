@@ -32,7 +32,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "payment_messages", schemas.MESSAGES)
+    """The message table, spread over every core when it scans as few partitions.
+
+    Messages are decoded right after the scan, which is CPU-bound; see
+    ``spread``.
+    """
+    return spread(read_table(spark, tables_dir, "payment_messages", schemas.MESSAGES))
 
 
 def payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +55,20 @@ def committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_of(spark: SparkSession, tables_dir: str, name: str) -> T.StructType:
     """The stored schema of a table, read from its footer without scanning rows."""
     return spark.read.parquet(table_path(tables_dir, name)).schema
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a plain file scan that has fewer partitions than the cluster has cores.
+
+    Decoding is CPU-bound.  A large topic already scans as many partitions
+    and is left alone (no shuffle); a small one - a single file with few row
+    groups - is dealt round-robin over every core first.  Call it on a scan
+    (or a micro-batch) only: counting the partitions of a plan with
+    exchanges would run them early.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming:
+        return scan
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores)
+    return scan

@@ -27,8 +27,8 @@ from paytally.sources.snapshot_store import SnapshotTable
 SQL_DIR = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str:
-    """The DuckDB reference query ``<name>.sql`` kept beside these jobs."""
+def check_sql(name: str) -> str:
+    """The DuckDB check query ``<name>.sql`` kept beside these jobs: SQL stating what the job returns."""
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
         return f.read()
 

@@ -76,6 +76,9 @@ def test_upsert_is_idempotent_and_never_deletes(spark, tmp_path):
     store.write_version(2, summaries)
     store.write_version(1, summaries.limit(1))
     assert sorted(store.read().select(*cols).collect()) == sorted(once.select(*cols).collect())
+    store.compact(3)
+    assert sorted(store.read().select(*cols).collect()) == sorted(once.select(*cols).collect())
+    assert spark.read.parquet(store.version_path(3)).count() == len(got)
 
 
 def test_prior_totals_lookup_keeps_every_payment(spark):

@@ -24,18 +24,6 @@ from paytally.operators import ordered_scan
 from paytally.operators.dedup import distinct_payments
 from paytally.schemas import KEY, ORDER, TOTAL
 
-SUMMARY_COLUMNS = [
-    "customerPaymentId",
-    "customerId",
-    "brandID",
-    "paymentType",
-    "transactionTypeId",
-    "useTime",
-    "totalAmount",
-    "emit_ts",
-]
-
-
 def closing_payments(
     payments: DataFrame,
     gap: dt.timedelta | float = DEFAULT_GAP,

@@ -56,19 +56,6 @@ CONTROL_KEY = (-(2**31), -(2**31))
 SUMMARY = "summary"
 DROPPED = "dropped"
 
-# Columns handed to the processor.
-INPUT_COLUMNS = [
-    "customerId",
-    "paymentType",
-    "t_us",
-    "src_partition",
-    "src_offset",
-    "pos",
-    "brandID",
-    "transactionTypeId",
-    "amount",
-]
-
 EVENTS = T.StructType(
     [
         T.StructField("kind", T.StringType()),

@@ -10,6 +10,7 @@ higher version), which is the same answer however often a batch was written.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from paytally.operators.snapshot import SNAPSHOT_COLUMNS
 from paytally.schemas import KEY, SNAPSHOT
 
 VERSION = "version"
+# Folder holding the newest compaction: its version and folder, as one line of text.
+BASE_MARKER = "_base_version"
 _VERSIONED = T.StructType(SNAPSHOT.fields + [T.StructField(VERSION, T.LongType())])
 
 
@@ -36,25 +39,61 @@ class SnapshotTable:
         """Write the changed rows of one batch; rewriting a version replaces it."""
         rows.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(self.version_path(version))
 
-    def read(self) -> DataFrame:
-        """The current snapshot: per KEY, the newest row of all written versions."""
+    def _versions(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_VERSIONED).option("basePath", self.path).parquet(self.path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def _marker(self) -> tuple[int, str] | None:
+        marker = os.path.join(self.path, BASE_MARKER)
         try:
-            versions = self.spark.read.schema(_VERSIONED).option(
-                "basePath", self.path
-            ).parquet(self.path)
+            text = self.spark.read.text(marker).first()[0]
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], SNAPSHOT)
+                return None
             raise
-        return resolve_versions(versions)
+        version, folder = text.split(" ", 1)
+        return int(version), folder
+
+    def base_version(self) -> int:
+        """The version the newest compaction covers; readers need no version up to it."""
+        marker = self._marker()
+        return marker[0] if marker else 0
+
+    def read(self) -> DataFrame:
+        """The current snapshot: the newest compaction plus the versions written after it.
+
+        The version filter prunes whole version folders, so a read costs one
+        compacted snapshot plus the changes since, not the whole history.
+        """
+        versions = self._versions()
+        if versions is None:
+            return self.spark.createDataFrame([], SNAPSHOT)
+        marker = self._marker()
+        if marker is None:
+            return resolve_versions(versions)
+        base, folder = marker
+        compacted = self.spark.read.schema(SNAPSHOT).parquet(folder).withColumn(VERSION, F.lit(base).cast("bigint"))
+        return resolve_versions(compacted.unionByName(versions.filter(F.col(VERSION) > base)))
 
     def compact(self, version: int) -> None:
-        """Write the resolved snapshot as one new version, superseding the earlier ones.
+        """Fold every version up to ``version`` into a new compacted folder.
 
-        The resolved rows are checkpointed to the shared checkpoint folder
-        first, so the write does not read the folders it is adding to.
+        Each compaction writes a folder of its own and then points the marker
+        at it, so readers never see a half-written snapshot, and compacting
+        again (after a replayed batch) writes an equal one.  Every version is
+        kept, which makes the fold the same however often it runs.
         """
-        self.write_version(version, self.read().checkpoint(eager=True))
+        versions = self._versions()
+        if versions is None:
+            return
+        folder = os.path.join(self.path, "_compacted", f"{version:012d}-{uuid.uuid4().hex[:8]}")
+        resolve_versions(versions.filter(F.col(VERSION) <= version)).write.parquet(folder)
+        marker = self.spark.createDataFrame([(f"{version} {folder}",)], "value string")
+        marker.coalesce(1).write.mode("overwrite").text(os.path.join(self.path, BASE_MARKER))
 
 
 def resolve_versions(versions: DataFrame) -> DataFrame:

@@ -78,7 +78,10 @@ def test_upsert_is_idempotent_and_never_deletes(spark, tmp_path):
     assert sorted(store.read().select(*cols).collect()) == sorted(once.select(*cols).collect())
     store.compact(3)
     assert sorted(store.read().select(*cols).collect()) == sorted(once.select(*cols).collect())
-    assert spark.read.parquet(store.version_path(3)).count() == len(got)
+    assert store.base_version() == 3
+    store.write_version(4, summaries.limit(1))
+    store.compact(3)
+    assert sorted(store.read().select(*cols).collect()) == sorted(once.select(*cols).collect())
 
 
 def test_prior_totals_lookup_keeps_every_payment(spark):

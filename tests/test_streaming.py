@@ -67,10 +67,11 @@ def test_restart_from_checkpoint_changes_nothing(spark, tmp_path):
     )
     paths = aggregator.AggregatorPaths(str(tmp_path / "out"))
     topic.write_segments(tagged.filter("src_offset < 6"), src)
-    _run(spark, src, paths, opening_snapshot=opening, fan_out=True)
+    _run(spark, src, paths, opening_snapshot=opening, fan_out=True, compact_every=2)
     topic.write_segments(tagged.filter("src_offset >= 6"), src)
     topic.add_segment(aggregator.end_of_input_marker(spark), src, "zz-end")
-    _run(spark, src, paths, opening_snapshot=opening, fan_out=True)
+    _run(spark, src, paths, opening_snapshot=opening, fan_out=True, compact_every=2)
+    assert aggregator.snapshot_table(spark, paths).base_version() > 0
     key11 = [r for r in _summaries(spark, paths) if r[:2] == (1, 1)]
     assert [(r[4], r[5]) for r in key11] == [(13, decimal.Decimal("1600000.00")), (15, decimal.Decimal("2500000.00"))]
     store = {(r.customerId, r.paymentType): r.useTime for r in aggregator.snapshot_table(spark, paths).read().collect()}

@@ -4,7 +4,10 @@ Each batch writes only the keys it changed, into its own ``version=<n>``
 folder, overwriting that folder if the batch runs again.  Readers take, per
 KEY, the row with the largest ``useTime`` across all versions (ties go to the
 higher version), which is the same answer however often a batch was written.
-``compact`` folds all versions into one, so reads stay cheap.
+``compact`` folds the versions into a fresh folder and points a marker at
+it; readers then take that folder plus the versions written after it, so
+reads stay one snapshot plus recent changes.  The ``_``-prefixed folders are
+hidden from the version listing.
 """
 
 from __future__ import annotations

@@ -36,11 +36,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    path = os.path.join(checkpoint_root(spark), "paytally", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder for one run of ``job`` under the shared checkpoint folder.
+
+    The folder comes into being with the first table written to it, on whatever
+    file system the path names.
+    """
+    return f"{checkpoint_root(spark)}/paytally/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

@@ -55,13 +55,13 @@ def document_keys(docs: DataFrame, min_chars: int, id_col: str = "doc_id", text_
 
 
 def dropped_keys(keys: DataFrame, min_documents: int) -> DataFrame:
-    """Per document, the keys whose lines it loses."""
-    common = (
-        keys.groupBy("hi", "lo")
-        .agg(F.count(F.lit(1)).alias("documents"), F.max("doc").alias("keeper"))
-        .filter(F.col("documents") >= min_documents)
-        .drop("documents")
-    )
+    """Per document, the keys whose lines it loses.
+
+    The common keys are written out, so that Spark can broadcast them when they
+    are few and otherwise split the join where one key has very many documents.
+    """
+    counted = keys.groupBy("hi", "lo").agg(F.count(F.lit(1)).alias("documents"), F.max("doc").alias("keeper"))
+    common = land(counted.filter(F.col("documents") >= min_documents).drop("documents"), "common-lines")
     return (
         keys.join(common, ["hi", "lo"])
         .filter(~F.col("doc").eqNullSafe(F.col("keeper")))

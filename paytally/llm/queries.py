@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.llm import line_dedup, packing, quality_rules
+from paytally.llm import jaccard_join, line_dedup, packing, quality_rules
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,9 @@ def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per piece of a document: its place in sequences of 2048 tokens."""
     return packing.pack(table(spark, tables_dir, "documents"), tokenizer_path())
+
+
+def run_jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its number of 4-word shingles and the group of documents it is linked with at 85 %."""
+    found = jaccard_join.near_duplicates(table(spark, tables_dir, "documents"), words=4, percent=85)
+    return found.select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))

@@ -190,12 +190,12 @@ def verify(links: DataFrame, sets: DataFrame, docs: DataFrame, words: int, perce
     """The links whose sets are similar enough, counted on their sorted shingle hashes."""
     links = land(links, "possible-links")
     wanted = links.select(F.col("a").alias("digest")).union(links.select(F.col("b").alias("digest"))).distinct()
-    rows = land(sets.join(wanted, "digest", "left_semi").select("row", "digest"), "linked-rows")
+    rows = land(sets.join(wanted, "digest", "left_semi").select("row"), "linked-rows")
 
-    @F.arrow_udf("struct<hashes: binary, digest: binary>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        hashes = [shingle_hashes(text.as_py(), words).tobytes() for text in texts]
-        return pa.StructArray.from_arrays([pa.array(hashes, pa.binary()), pa.array([xxhash.xxh3_128_digest(h) for h in hashes], pa.binary())], ["hashes", "digest"])
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [shingle_hashes(text.as_py(), words).tobytes() for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_128_digest(h) for h in hashes], pa.binary()), pa.array(hashes, pa.binary())], ["digest", "hashes"])
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -206,8 +206,7 @@ def verify(links: DataFrame, sets: DataFrame, docs: DataFrame, words: int, perce
             out.append(100 * shared >= percent * (len(x) + len(y) - shared))
         return pa.array(out, pa.bool_())
 
-    texts = docs.join(rows, "row").withColumn("set", hashed("text")).filter("set.digest = digest")
-    held = land(texts.select("digest", "set.hashes").dropDuplicates(["digest"]), "linked-sets")
+    held = land(docs.join(rows, "row").select("text").mapInArrow(hashed, "digest binary, hashes binary").dropDuplicates(["digest"]), "linked-sets")
     left, right = (held.select(F.col("digest").alias(side), F.col("hashes").alias(f"{side}_hashes")) for side in ("a", "b"))
     return links.join(left, "a").join(right, "b").filter(similar("a_hashes", "b_hashes")).select("a", "b")
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.llm import jaccard_join, line_dedup, packing, quality_rules
+from paytally.llm import decontamination, jaccard_join, language_id, line_dedup, packing, pitman_yor, quality_rules
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,25 @@ def run_jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its number of 4-word shingles and the group of documents it is linked with at 85 %."""
     found = jaccard_join.near_duplicates(table(spark, tables_dir, "documents"), words=4, percent=85)
     return found.select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def run_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place where a document quotes a benchmark item."""
+    return decontamination.find_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def run_language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the predicted language, learned from two thirds of the labelled documents."""
+    docs = table(spark, tables_dir, "documents")
+    third = F.crc32(F.col("doc_id").cast("string")) % 3
+    model = language_id.fit(docs.filter(third != 1))
+    return docs.select("doc_id", F.coalesce(third == 1, F.lit(False)).alias("held_out"), language_id.predict(model, F.col("text")).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted"
+    )
+
+
+def run_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its log10 probability by a model learned from six sevenths of the documents."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return pitman_yor.score(docs, ~held_out).withColumn("held_out", held_out)

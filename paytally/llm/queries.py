@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.llm import decontamination, jaccard_join, language_id, line_dedup, packing, pitman_yor, quality_rules
+from paytally.llm import decontamination, jaccard_join, language_id, line_dedup, packing, pitman_yor, quality_rules, repeated_text
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,9 @@ def run_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return pitman_yor.score(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def run_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the bytes that lie in strings of 400 bytes found elsewhere too, and a digest of the rest."""
+    cleaned = repeated_text.remove_repeats(table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

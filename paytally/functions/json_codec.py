@@ -7,9 +7,9 @@ Text after the closing bracket is ignored.  Numeric fields take numbers or
 numeric strings; a missing or null number becomes 0.  Anything else rejects
 the whole message, so no payment of a bad message is ever counted.
 
-Each array element is parsed into a ``map<string,string>``: that keeps the
-field names (so unknown or miscased names can be rejected) and the number
-text (so amounts convert exactly, without a float in between).
+Each array element is parsed into a ``map<string,variant>``: that keeps the
+field names (so unknown or miscased names can be rejected), the kind of each
+value, and decimals as they are written, without a float in between.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ STRICT_JSON = {
     "allowNumericLeadingZeros": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
+    "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
 }
 
@@ -40,9 +41,8 @@ _ARRAY_START = r"^[ \t\r\n]*\["
 
 _INT_FIELDS = ["customerId", "brandID", "paymentType", "transactionTypeId"]
 
-# An order id given as an object, array or boolean; the string-map parse
-# would keep its JSON text, so the raw message is checked for it instead.
-_ORDER_ID_NOT_SCALAR = r'"saleOrderId"[ \t\r\n]*:[ \t\r\n]*(\{|\[|true|false)'
+# Kinds of value that no field may have.
+_NOT_SCALAR = r"^(OBJECT|ARRAY|BOOLEAN)"
 
 
 def _decoded_element(e: Column) -> Column:
@@ -50,7 +50,8 @@ def _decoded_element(e: Column) -> Column:
     fields = []
     oks = [e.isNotNull(), F.forall(F.map_keys(e), lambda k: k.isin(PAYMENT_FIELDS))]
     for name in PAYMENT_FIELDS:
-        text = e.getItem(name)
+        text = e.getItem(name).cast("string")
+        oks.append(F.coalesce(~F.schema_of_variant(e.getItem(name)).rlike(_NOT_SCALAR), F.lit(True)))
         if name in _INT_FIELDS:
             value, ok = numbers.integral(text, "int")
         elif name == "payTime":
@@ -75,7 +76,7 @@ def payment_items(value: Column) -> Column:
     is not a JSON array of objects.  ``message_accepted`` turns it into the
     message's verdict.
     """
-    parsed = F.from_json(value, "array<map<string,string>>", STRICT_JSON)
+    parsed = F.from_json(value, "array<map<string,variant>>", STRICT_JSON)
     return F.transform(parsed, _decoded_element)
 
 
@@ -86,7 +87,7 @@ def message_accepted(value: Column, items: Column) -> Column:
     referring to it by name keeps the JSON parse from running twice.
     """
     return F.coalesce(
-        value.rlike(_ARRAY_START) & ~value.rlike(_ORDER_ID_NOT_SCALAR) & F.forall(items, lambda x: x["ok"]),
+        value.rlike(_ARRAY_START) & F.forall(items, lambda x: x["ok"]),
         F.lit(False),
     )
 
@@ -126,7 +127,7 @@ def parse_summary_object(doc: Column) -> Column:
     ``ok`` is true when the document is a JSON object holding exactly the
     seven summary fields, none of them null, with numbers that fit.
     """
-    parsed = F.from_json(doc, "map<string,string>", STRICT_JSON)
+    parsed = F.from_json(doc, "map<string,variant>", STRICT_JSON)
     fields = []
     oks = [
         parsed.isNotNull(),
@@ -135,7 +136,7 @@ def parse_summary_object(doc: Column) -> Column:
         doc.rlike(r"^[ \t\r\n]*\{"),
     ]
     for name in SUMMARY_FIELDS:
-        text = parsed.getItem(name)
+        text = parsed.getItem(name).cast("string")
         if name == "customerPaymentId":
             value, ok = text, F.lit(True)
         elif name == "useTime":

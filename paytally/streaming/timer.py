@@ -84,7 +84,8 @@ class WallClockQuietProcessor(StatefulProcessor):
         batch = pd.concat(list(rows), ignore_index=True)
         batch = batch.drop_duplicates(subset=["src_partition", "src_offset", "pos"])
         batch = batch.sort_values(_ORDER, kind="mergesort")
-        customer, payment_type, use_time, total, _, _, _, _ = self._current(key)
+        customer, payment_type, use_time, total, last_ms, brand, ttype, pending = self._current(key)
+        earlier = (customer, payment_type, brand, ttype, use_time, total)
         total = Decimal(total) + sum((Decimal(str(a)) for a in batch["amount"]), Decimal("0.00"))
         last = batch.iloc[-1]
         now_ms = timerValues.getCurrentProcessingTimeInMs()
@@ -95,7 +96,8 @@ class WallClockQuietProcessor(StatefulProcessor):
         for t in list(self.handle.listTimers()):
             self.handle.deleteTimer(t)
         self.handle.registerTimer(now_ms + self.gap_ms)
-        return iter(())
+        if pending and last_ms + self.gap_ms <= now_ms:  # the quiet period was over before these payments came
+            yield pd.DataFrame([(*earlier, last_ms + self.gap_ms)], columns=_OUTPUT_COLUMNS)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         current = self.state.get()
@@ -164,10 +166,14 @@ def run_until_quiet(query, gap: dt.timedelta | float = DEFAULT_GAP, settle_s: fl
 
     Processing-time timers fire only while the query runs, so a bounded run
     keeps it alive until ``gap`` plus ``settle_s`` has passed with no input.
+    A run that is not done after ``timeout_s`` raises ``TimeoutError``.
     """
     deadline = time.monotonic() + timeout_s
     quiet_since = None
-    while time.monotonic() < deadline:
+    while True:
+        if time.monotonic() > deadline:
+            query.stop()
+            raise TimeoutError(f"the stream still had input after {timeout_s} s; its output is not complete")
         if query.exception() is not None:
             raise query.exception()
         progress = query.lastProgress

@@ -78,9 +78,12 @@ class SnapshotTable:
         marker = self._marker()
         if marker is None:
             return resolve_versions(versions)
-        base, folder = marker
+        return resolve_versions(self._since(versions, *marker))
+
+    def _since(self, versions: DataFrame, base: int, folder: str) -> DataFrame:
+        """A compacted folder with the versions written after it."""
         compacted = self.spark.read.schema(SNAPSHOT).parquet(folder).withColumn(VERSION, F.lit(base).cast("bigint"))
-        return resolve_versions(compacted.unionByName(versions.filter(F.col(VERSION) > base)))
+        return compacted.unionByName(versions.filter(F.col(VERSION) > base))
 
     def compact(self, version: int) -> None:
         """Fold every version up to ``version`` into a new compacted folder.
@@ -93,8 +96,12 @@ class SnapshotTable:
         versions = self._versions()
         if versions is None:
             return
+        versions = versions.filter(F.col(VERSION) <= version)
+        marker = self._marker()
+        if marker is not None and marker[0] < version:
+            versions = self._since(versions, *marker)
         folder = os.path.join(self.path, "_compacted", f"{version:012d}-{uuid.uuid4().hex[:8]}")
-        resolve_versions(versions.filter(F.col(VERSION) <= version)).write.parquet(folder)
+        resolve_versions(versions).write.parquet(folder)
         marker = self.spark.createDataFrame([(f"{version} {folder}",)], "value string")
         marker.coalesce(1).write.mode("overwrite").text(os.path.join(self.path, BASE_MARKER))
 

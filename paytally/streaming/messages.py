@@ -4,7 +4,8 @@
 every message once, unparsed; ``start_value_sink`` writes message values,
 without keys, as UTF-8 text; ``start_watermark_report`` carries each
 message's record time as event time and reports the stream's watermark.
-All keep their position in a checkpoint and resume from it after a restart.
+All keep their position in a checkpoint and resume from it after a restart, and
+count a message once however often it is delivered.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paytally.functions.timing import interval_text, micros
 from paytally.schemas import MESSAGE_POSITION, MESSAGES
 from paytally.streaming import sinks
+from paytally.streaming.progress import Progress, each_message_once
 
 VALUES = T.StructType([T.StructField("value", T.StringType())])
 WATERMARK_BATCHES = T.StructType(
@@ -30,8 +32,9 @@ WATERMARK_BATCHES = T.StructType(
 )
 
 
-def _start(df: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, handler, out: str, available_now: bool) -> StreamingQuery:
+    once = each_message_once(handler, Progress(os.path.join(out, "_progress")))
+    writer = df.writeStream.foreachBatch(once).option("checkpointLocation", os.path.join(out, "_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -42,7 +45,7 @@ def start_source_copy(messages: DataFrame, out: str, available_now: bool = True)
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch.dropDuplicates(MESSAGE_POSITION), os.path.join(out, "messages"), batch_id)
 
-    return _start(messages, handle, os.path.join(out, "_checkpoint"), available_now)
+    return _start(messages, handle, out, available_now)
 
 
 def landed_messages(spark: SparkSession, out: str) -> DataFrame:
@@ -56,7 +59,7 @@ def start_value_sink(messages: DataFrame, out: str, available_now: bool = True)
         values = batch.dropDuplicates(MESSAGE_POSITION).select(F.col("value").cast("string"))
         sinks.write_batch(values, os.path.join(out, "values"), batch_id)
 
-    return _start(messages, handle, os.path.join(out, "_checkpoint"), available_now)
+    return _start(messages, handle, out, available_now)
 
 
 def written_values(spark: SparkSession, out: str) -> DataFrame:
@@ -79,7 +82,7 @@ def start_watermark_report(
         )
         sinks.write_batch(stats, os.path.join(out, "batches"), batch_id)
 
-    return _start(watermarked, handle, os.path.join(out, "_checkpoint"), available_now)
+    return _start(watermarked, handle, out, available_now)
 
 
 def watermark_report(spark: SparkSession, out: str, delay: dt.timedelta | float = 0) -> DataFrame:

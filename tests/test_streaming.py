@@ -1,4 +1,4 @@
-"""Streaming jobs on small hand-made inputs: exact output, late data, restarts, ingest."""
+"""Streaming jobs on small hand-made inputs: exact output, late data, repeated deliveries, restarts."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from timeline import BASE_MS, GAP, expected_rows, payments_df
 
 from paytally.schemas import MESSAGES, PAYMENTS
 from paytally.sources import topic
-from paytally.streaming import aggregator, ingest, messages
+from paytally.streaming import aggregator, ingest, messages, sinks
 from paytally.streaming import totals as stream_totals
 
 DELAY = dt.timedelta(milliseconds=500)
@@ -22,61 +22,80 @@ def _summaries(spark, paths):
     )
 
 
-def _run(spark, src, paths, **kw):
-    query = aggregator.start_quiet_period_stream(
-        topic.segments_stream(spark, src, PAYMENTS), paths, gap=GAP, delay=DELAY, **kw
-    )
-    aggregator.wait(query, 300)
-    return query
+def _feed(spark, tmp_path, parts, start):
+    """Land each part of a topic and run the job on it, from its checkpoint each time."""
+    src = str(tmp_path / "topic")
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(src)
+        aggregator.wait(start(topic.folder_stream(spark, src, part.schema)), 300)
 
 
-def test_stream_matches_batch_rules_over_several_batches(spark, tmp_path):
-    src = str(tmp_path / "topic")
-    topic.write_segments(topic.by_offset(payments_df(spark, copies={2, 7}), 3), src)
-    topic.add_segment(aggregator.end_of_input_marker(spark), src, "zz-end")
-    paths = aggregator.AggregatorPaths(str(tmp_path / "out"))
-    query = _run(spark, src, paths)
-    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 3
-    assert _summaries(spark, paths) == expected_rows()
-    assert aggregator.dropped(spark, paths).count() == 0
+def _aggregate(spark, tmp_path, parts, opening=None, **options):
+    job = aggregator.Aggregator(aggregator.AggregatorPaths(str(tmp_path / "out")), gap=GAP, delay=DELAY, **options)
+    _feed(spark, tmp_path, parts, lambda rows: job.start(rows, ingest.land_batch, opening))
+    return job
+
+
+def test_stream_matches_batch_rules_when_payments_come_again(spark, tmp_path):
+    rows = payments_df(spark, copies={2, 7})
+    # Offsets 1 and 4 are delivered again with later payments.
+    parts = [rows.filter("src_offset < 3"), rows.filter("src_offset between 3 and 5 or src_offset = 1"),
+             rows.filter("src_offset > 5 or src_offset = 4")]
+    job = _aggregate(spark, tmp_path, parts)
+    job.finish(spark)
+    assert _summaries(spark, job.paths) == expected_rows()
+    assert aggregator.dropped(spark, job.paths).count() == 0
+
+
+def test_batch_that_runs_twice_changes_nothing(spark, tmp_path):
+    rows = payments_df(spark)
+    job = _aggregate(spark, tmp_path, [rows.filter("src_offset < 5"), rows.filter("src_offset >= 5")], fan_out=True)
+    before = _summaries(spark, job.paths)
+    job.add_payments(spark, 1)
+    assert _summaries(spark, job.paths) == before
+    job.finish(spark)
+    assert _summaries(spark, job.paths) == expected_rows()
 
 
 def test_late_payment_is_dropped_and_reported(spark, tmp_path):
-    src = str(tmp_path / "topic")
     # A payment for key (1, 2) at 1 s arrives after the watermark passed 100 s.
     late = [(20, 1000, 1, 2, 21, -1, 155000)]
     tail = [(19, 110000, 3, 3, 5, -1, 1000)]
-    topic.write_segments(topic.by_offset(payments_df(spark), 100), src)
-    topic.add_segment(payments_df(spark, tail), src, "a-tail")
-    topic.add_segment(payments_df(spark, late), src, "b-late")
-    topic.add_segment(aggregator.end_of_input_marker(spark), src, "zz-end")
-    paths = aggregator.AggregatorPaths(str(tmp_path / "out"))
-    _run(spark, src, paths)
-    dropped = aggregator.dropped(spark, paths).collect()
+    job = _aggregate(spark, tmp_path, [payments_df(spark), payments_df(spark, tail), payments_df(spark, late)])
+    job.finish(spark)
+    dropped = aggregator.dropped(spark, job.paths).collect()
     assert [(r.src_partition, r.src_offset, r.pos) for r in dropped] == [(0, 20, 0)]
-    got = _summaries(spark, paths)
+    got = _summaries(spark, job.paths)
     assert [r for r in got if r[:2] == (1, 2)][-1][4:6] == (1, decimal.Decimal("300000.00"))
 
 
-def test_restart_from_checkpoint_changes_nothing(spark, tmp_path):
-    src = str(tmp_path / "topic")
-    tagged = topic.by_offset(payments_df(spark), 3)
+def test_key_that_never_goes_quiet_carries_only_recent_payments(spark, tmp_path):
+    parts = [
+        payments_df(spark, [(i, i * 1000, 1, 1, 5, 3, 100) for i in range(start, start + 200)]) for start in (0, 200, 400)
+    ]
+    job = _aggregate(spark, tmp_path, parts)
+    assert _summaries(spark, job.paths) == []
+    carried = spark.read.schema(PAYMENTS).parquet(sinks.batch_path(job.paths.pending, 2))
+    assert carried.count() == 11  # one a second over the gap of 10 s and the delay of half a second
+    job.finish(spark)
+    assert [r[4:6] for r in _summaries(spark, job.paths)] == [(600, decimal.Decimal("60000.00"))]
+
+
+def test_restarts_continue_from_opening_totals(spark, tmp_path):
+    rows = payments_df(spark)
     opening = spark.createDataFrame(
         [("111111", 1, 5, 1, 3, 10, decimal.Decimal("1000000.00"))],
         "customerPaymentId string, customerId int, brandID int, paymentType int, transactionTypeId int, useTime bigint, totalAmount decimal(28,2)",
     )
-    paths = aggregator.AggregatorPaths(str(tmp_path / "out"))
-    topic.write_segments(tagged.filter("src_offset < 6"), src)
-    _run(spark, src, paths, opening_snapshot=opening, fan_out=True, compact_every=2)
-    topic.write_segments(tagged.filter("src_offset >= 6"), src)
-    topic.add_segment(aggregator.end_of_input_marker(spark), src, "zz-end")
-    _run(spark, src, paths, opening_snapshot=opening, fan_out=True, compact_every=2)
-    assert aggregator.snapshot_table(spark, paths).base_version() > 0
-    key11 = [r for r in _summaries(spark, paths) if r[:2] == (1, 1)]
+    parts = [rows.filter(f"src_offset div 3 = {k}") for k in range(3)]
+    job = _aggregate(spark, tmp_path, parts, opening, fan_out=True, compact_every=2)
+    job.finish(spark)
+    assert aggregator.snapshot_table(spark, job.paths).base_version() > 0
+    key11 = [r for r in _summaries(spark, job.paths) if r[:2] == (1, 1)]
     assert [(r[4], r[5]) for r in key11] == [(13, decimal.Decimal("1600000.00")), (15, decimal.Decimal("2500000.00"))]
-    store = {(r.customerId, r.paymentType): r.useTime for r in aggregator.snapshot_table(spark, paths).read().collect()}
+    store = {(r.customerId, r.paymentType): r.useTime for r in aggregator.snapshot_table(spark, job.paths).read().collect()}
     assert store == {(1, 1): 15, (1, 2): 1, (2, 1): 3}
-    assert aggregator.summary_topic(spark, paths).count() == len(_summaries(spark, paths))
+    assert aggregator.summary_topic(spark, job.paths).count() == len(_summaries(spark, job.paths))
 
 
 # Messages made up for the test: good, empty, copied and malformed ones.
@@ -96,11 +115,16 @@ def _message_rows():
     return rows + [rows[2]]
 
 
-def test_ingest_writes_payments_and_quarantine(spark, tmp_path):
-    src = str(tmp_path / "topic")
-    topic.write_segments(topic.by_offset(spark.createDataFrame(_message_rows(), MESSAGES), 2), src)
+def _message_parts(spark):
+    """The messages in two parts; the second delivers offsets 0 and 3 again."""
+    rows = _message_rows()
+    first, second = [r for r in rows if r[3] < 4], [r for r in rows if r[3] in (0, 3, 4, 5)]
+    return [spark.createDataFrame(part, MESSAGES) for part in (first, second)]
+
+
+def test_ingest_counts_each_message_once(spark, tmp_path):
     paths = ingest.IngestPaths(str(tmp_path / "ingest"))
-    aggregator.wait(ingest.start_ingest(topic.read_topic_stream(spark, src), paths), 300)
+    _feed(spark, tmp_path, _message_parts(spark), lambda rows: ingest.start_ingest(rows, paths))
     payments = ingest.ingested_payments(spark, paths).collect()
     assert sorted((r.src_offset, r.pos, r.customerId, r.totalAmount) for r in payments) == [
         (0, 0, 1, decimal.Decimal("10.50")),
@@ -109,9 +133,20 @@ def test_ingest_writes_payments_and_quarantine(spark, tmp_path):
     ]
     assert sorted(r.src_offset for r in ingest.quarantined_messages(spark, paths).collect()) == [3, 4, 5]
     out = str(tmp_path / "totals")
-    aggregator.wait(stream_totals.start_running_totals(ingest.payments_stream(spark, paths), out), 300)
-    totals = {(r.customerId, r.paymentType): (r.useTime, r.totalAmount) for r in stream_totals.current_totals(spark, out).collect()}
-    assert totals == {(1, 1): (1, decimal.Decimal("10.50")), (2, 1): (2, decimal.Decimal("3.00"))}
-    landed = str(tmp_path / "landed")
-    aggregator.wait(messages.start_source_copy(topic.read_topic_stream(spark, src), landed), 300)
-    assert messages.landed_messages(spark, landed).count() == len(MESSAGE_VALUES)
+    expected = {(1, 1): (1, decimal.Decimal("10.50")), (2, 1): (2, decimal.Decimal("3.00"))}
+    for _ in range(2):
+        aggregator.wait(stream_totals.start_running_totals(ingest.payments_stream(spark, paths), out), 300)
+        totals = {(r.customerId, r.paymentType): (r.useTime, r.totalAmount) for r in stream_totals.current_totals(spark, out).collect()}
+        assert totals == expected
+        # The first ingest batch runs again: its files stay, so the totals have nothing new to read.
+        ingest.ingest_batch(_message_parts(spark)[0], 0, paths)
+
+
+def test_topic_copies_count_each_message_once(spark, tmp_path):
+    copied, sent, seen = (str(tmp_path / name) for name in ("copied", "sent", "seen"))
+    _feed(spark, tmp_path / "a", _message_parts(spark), lambda rows: messages.start_source_copy(rows, copied))
+    _feed(spark, tmp_path / "b", _message_parts(spark), lambda rows: messages.start_value_sink(rows, sent))
+    _feed(spark, tmp_path / "c", _message_parts(spark), lambda rows: messages.start_watermark_report(rows, seen))
+    assert sorted(r.src_offset for r in messages.landed_messages(spark, copied).collect()) == list(range(6))
+    assert sorted(map(str, (r.value for r in messages.written_values(spark, sent).collect()))) == sorted(map(str, MESSAGE_VALUES))
+    assert messages.watermark_report(spark, seen).first().messages == 6

@@ -123,14 +123,18 @@ def host_verdicts(measured: DataFrame, host_col: str, measures_col: str) -> Data
     return hosts.select("host", "documents", shrunk.alias("fault_rate"), (shrunk > POOR_HOST_RATE).alias("poor"))
 
 
-def judge(measured: DataFrame, hosts: DataFrame, host_col: str, measures_col: str, verdict_col: str) -> DataFrame:
-    """``measured`` with a struct (base_failed, host_fault_rate, kept) as ``verdict_col``."""
-    host, rate, poor = (free_name(measured, name) for name in ("host_name", "host_rate", "host_poor"))
+def severity(m: Column) -> Column:
+    """0: sound; 1: rejected on a poor host; 2: rejected on any host."""
+    return F.when(base_failed(m) | fault(m, GROSS), 2).when(fault(m), 1).otherwise(0)
+
+
+def judge(graded: DataFrame, hosts: DataFrame, host_col: str, severity_col: str, verdict_col: str) -> DataFrame:
+    """``graded`` with a struct (host_fault_rate, kept) as ``verdict_col``."""
+    host, rate, poor = (free_name(graded, name) for name in ("host_name", "host_rate", "host_poor"))
     named = hosts.select(F.col("host").alias(host), F.col("fault_rate").alias(rate), F.col("poor").alias(poor))
-    m = F.col(measures_col)
-    rejected = base_failed(m) | fault(m, GROSS) | (F.col(poor) & fault(m))
-    verdict = F.struct(base_failed(m).alias("base_failed"), F.col(rate).alias("host_fault_rate"), (~rejected).alias("kept"))
-    return measured.join(named, F.col(host_col).eqNullSafe(F.col(host)), "left").select(*measured.columns, verdict.alias(verdict_col))
+    kept = F.col(severity_col) < F.when(F.col(poor), 1).otherwise(2)
+    verdict = F.struct(F.col(rate).alias("host_fault_rate"), kept.alias("kept"))
+    return graded.join(named, F.col(host_col).eqNullSafe(F.col(host)), "left").select(*graded.columns, verdict.alias(verdict_col))
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -139,8 +143,9 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A null or empty text has no words and fails.  Repeated rows count once each.
     """
     measured = land(docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), measures(F.col(text_col)).alias("m")), "quality-measures")
-    judged = judge(measured, host_verdicts(measured, "host", "m"), "host", "m", "verdict")
-    return judged.select(F.col("id").alias(id_col), "m.*", "verdict.*")
+    graded = measured.withColumn("severity", severity(F.col("m")))
+    judged = judge(graded, host_verdicts(measured, "host", "m"), "host", "severity", "verdict")
+    return judged.select(F.col("id").alias(id_col), "m.*", base_failed(F.col("m")).alias("base_failed"), "verdict.*")
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -150,7 +155,9 @@ def keep_good(docs: DataFrame, text_col: str = "text", host_col: str = "source")
     which costs less than shuffling them.
     """
     name = free_name(docs, "quality")
-    measured = docs.withColumn(name, measures(F.col(text_col)))
-    verdict = free_name(measured, "verdict")
-    judged = judge(measured, host_verdicts(measured, host_col, name), host_col, name, verdict)
+    hosts = host_verdicts(docs.withColumn(name, measures(F.col(text_col))), host_col, name)
+    # A number that is never null: else Spark would check for nulls first, and measure each text twice.
+    graded = docs.withColumn(name, F.coalesce(bound(measures(F.col(text_col)), severity), F.lit(0)))
+    verdict = free_name(graded, "verdict")
+    judged = judge(graded, hosts, host_col, name, verdict)
     return judged.filter(F.col(f"{verdict}.kept")).select(*docs.columns)

@@ -84,15 +84,19 @@ def burst_deltas(
     slice_width: dt.timedelta | float = ordered_scan.DEFAULT_SLICE,
     deduplicate: bool = True,
 ) -> DataFrame:
-    """One row per burst with its own count and sum, start, end and emit time.
+    """One row per burst with its own count and sum, start, end and emit time."""
+    return deltas_between(burst_closings(payments, gap, slice_width, deduplicate), gap)
 
-    A burst's figures are the difference between its closing payment's
-    cumulative totals and those of the key's previous closing payment.  The
-    previous closing payment is looked up in the same (KEY, slice) first and
-    in the key's earlier slices otherwise, so this too stays sliced.
-    """
+
+def burst_closings(
+    payments: DataFrame,
+    gap: dt.timedelta | float = DEFAULT_GAP,
+    slice_width: dt.timedelta | float = ordered_scan.DEFAULT_SLICE,
+    deduplicate: bool = True,
+) -> DataFrame:
+    """The closing payments with what ``deltas_between`` needs of them."""
     p = distinct_payments(payments) if deduplicate else payments
-    closings = closing_payments(p, gap, None, slice_width).select(
+    return closing_payments(p, gap, None, slice_width).select(
         *KEY,
         *ORDER,
         ordered_scan.T_US,
@@ -102,6 +106,17 @@ def burst_deltas(
         "_key_first_us",
         ordered_scan.SLICE,
     )
+
+
+def deltas_between(closings: DataFrame, gap: dt.timedelta | float = DEFAULT_GAP) -> DataFrame:
+    """The bursts that ``burst_closings`` rows end.
+
+    The rows are read twice, so write them to a table first when there are many.
+    A burst's figures are the difference between its closing payment's
+    cumulative totals and those of the key's previous closing payment.  The
+    previous closing payment is looked up in the same (KEY, slice) first and
+    in the key's earlier slices otherwise, so this too stays sliced.
+    """
     in_slice = Window.partitionBy(*KEY, ordered_scan.SLICE).orderBy(*ORDER)
     prev_local = closings.select(
         "*",

@@ -20,7 +20,7 @@ from paytally.functions.json_codec import payment_message, summary_message
 from paytally.functions.keys import summary_id
 from paytally.functions.timing import DEFAULT_GAP
 from paytally.operators import bursts, decode, dedup, snapshot, totals
-from paytally.schemas import KEY, POSITION, TOTAL
+from paytally.schemas import KEY, ORDER, POSITION, TOTAL
 from paytally.sources import tables
 from paytally.sources.snapshot_store import SnapshotTable
 
@@ -68,7 +68,10 @@ def run_summary_project(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_burst_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each burst of each key with its own count and sum, not accumulated."""
-    return bursts.burst_deltas(tables.payment_rows(spark, tables_dir))
+    closings = bursts.burst_closings(tables.payment_rows(spark, tables_dir))
+    path = os.path.join(session.new_work_dir(spark, "burst-deltas"), "closings")
+    closings.write.parquet(path)
+    return bursts.deltas_between(spark.read.parquet(path))
 
 
 def stored_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,12 +207,15 @@ def key_summaries(payments: DataFrame, base: DataFrame) -> DataFrame:
 
     The last summary of a key closes its last burst, so it holds the key's
     lifetime totals plus its opening totals and the attributes of its last
-    payment: two grouped aggregates and a join, all combined map-side.
+    payment: one grouped aggregate, combined map-side.
     """
-    lifetime = totals.totals_by_key(payments, deduplicate=False)
-    latest = totals.latest_attributes(payments, deduplicate=False).drop("last_record_ts")
+    lifetime = payments.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("useTime"),
+        F.sum("totalAmount").cast(TOTAL).alias("totalAmount"),
+        F.max_by(F.struct("brandID", "transactionTypeId"), F.struct(*ORDER)).alias("last"),
+    )
     opening = snapshot.opening_totals(base)
-    joined = lifetime.join(latest, on=KEY).join(opening, on=KEY, how="left")
+    joined = lifetime.select(*KEY, "useTime", "totalAmount", "last.*").join(opening, on=KEY, how="left")
     use_time = (F.col("useTime") + F.coalesce("opening_use_time", F.lit(0))).cast("bigint")
     return joined.select(
         summary_id("customerId", "paymentType", use_time).alias("customerPaymentId"),

@@ -11,11 +11,14 @@ list of runs.
    Inside copied passages that settles everything.
 2. A run whose anchor occurs only once holds no repeated string.
 3. What remains lies at the ends of copied passages.  The stretches of such an
-   anchor, each distinct one once, are brought together and their strings
-   compared by hash.
+   anchor, each distinct one once, are cut into blocks of ``BLOCK`` strings.  A
+   block is judged like a run, with the bytes that all its strings share in
+   place of the anchor.
+4. The strings of the blocks that remain are counted one by one, by hash.
 
 Runs are counted by grouped sums, so a passage that a third of all documents
-copy costs one row per task in the shuffle and is compared once.
+copy costs one row per task in the shuffle and is compared once.  So are blocks
+and strings: no anchor, however common, has to fit in one task.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from paytally.llm.tables import land
 
 LENGTH = 400
 CONTEXT = 32
+BLOCK = 64
 PLACE_BITS = 28  # of a position, beside 36 bits of hash; a text of 256 MB still fits
 BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -103,23 +107,45 @@ def runs(data: bytes) -> tuple[np.ndarray, ...]:
     return first, last, anchor - first, group[anchor].view(np.int64), whole.view(np.int64)
 
 
-def repeated_strings(stretches: pa.Table) -> np.ndarray:
-    """Of the strings in lone stretches of one or more anchors, the repeated ones as rows (stretch, first, last)."""
-    texts = [text.as_py() for text in stretches["text"]]
-    anchor, lead, times = (stretches[name].to_numpy() for name in ("anchor", "lead", "times"))
-    starts = np.array([len(text) - LENGTH + 1 for text in texts])
-    hashes = Hashes(b"".join(texts))
-    offset = np.cumsum([0, *map(len, texts[:-1])])
-    owner = np.repeat(np.arange(len(texts)), starts)
-    step = np.arange(len(owner)) - np.repeat(np.cumsum(starts) - starts, starts)
-    place = offset[owner] + step
-    distance = (lead[owner] - step).astype(np.uint64)  # to the anchor
-    key = mix(hashes.of(place, place + LENGTH) + mix(anchor.view(np.uint64)[owner] + distance))
-    _, which = np.unique(key, return_inverse=True)
-    again = (np.bincount(which, times[owner])[which] > 1) & (times[owner] == 1)
-    first = again & ~np.r_[False, again[:-1] & (owner[1:] == owner[:-1])]
-    last = again & ~np.r_[again[1:] & (owner[1:] == owner[:-1]), False]
-    return np.stack([owner[first], step[first], step[last]], 1)
+def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``counts[i]`` items of each owner i: the owner of every item, and its number there."""
+    return np.repeat(np.arange(len(counts)), counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def joined(texts: pa.Array) -> tuple[Hashes, np.ndarray, np.ndarray]:
+    """Hashes over texts laid end to end, with each text's offset and length."""
+    held = texts.to_pylist()
+    size = np.array([len(text) for text in held], np.int64)
+    return Hashes(b"".join(held)), np.cumsum(size) - size, size
+
+
+def blocks(texts: pa.Array, lead: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(stretch, first, last, core, hull) of each block of strings in some stretches.
+
+    A block's strings lie at neighbouring distances from the anchor.  ``core``
+    hashes the bytes common to all strings that such a block can have, ``hull``
+    all bytes of those it has.
+    """
+    hashes, offset, size = joined(texts)
+    nearest = lead - (size - LENGTH)
+    owner, step = spread(lead // BLOCK - nearest // BLOCK + 1)
+    block = lead[owner] // BLOCK - step
+    start = lead[owner] - block * BLOCK  # of the core
+    first, last = np.maximum(start - BLOCK + 1, 0), np.minimum(start, size[owner] - LENGTH)
+    at = offset[owner]
+    core = mix(hashes.of(at + start, at + start + LENGTH - BLOCK + 1) + mix(anchor.view(np.uint64)[owner] + block.astype(np.uint64)))
+    hull = mix(hashes.of(at + first, at + last + LENGTH) + mix(((start - first) * BLOCK + last - first).astype(np.uint64)))
+    return owner, first, last, core.view(np.int64), hull.view(np.int64)
+
+
+def strings(texts: pa.Array, lead: np.ndarray, anchor: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(stretch, place, key) of the strings ``first`` to ``last`` in each stretch; ``key`` hashes anchor, distance and bytes."""
+    hashes, offset, _ = joined(texts)
+    owner, step = spread(last - first + 1)
+    place = first[owner] + step
+    at = offset[owner] + place
+    key = mix(hashes.of(at, at + LENGTH) + mix(anchor.view(np.uint64)[owner] + (lead[owner] - place).astype(np.uint64)))
+    return owner, place, key.view(np.int64)
 
 
 def find_runs(docs: DataFrame) -> DataFrame:
@@ -136,15 +162,23 @@ def find_runs(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(scan, T.StructType([T.StructField(name, T.LongType()) for name in names]))
 
 
+def settle(found: DataFrame, shared: str, content: str, sample: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Judge ranges of strings by their whole ``content``.
+
+    Returns those that are repeated from end to end, and one ``sample`` of each
+    distinct content where others have the same ``shared`` bytes: strings may be
+    repeated there.  ``times`` above 1 marks ranges known to be repeated.
+    """
+    distinct = land(found.groupBy(shared, content).agg(F.sum("times").alias("times"), F.min(F.struct(*sample)).alias("at")), f"distinct-{content}")
+    settled = found.filter("times = 1").join(distinct.filter("times > 1").select(shared, content), [shared, content], "left_semi").select("row", "first", "last")
+    still_open = distinct.groupBy(shared).agg(F.count(F.lit(1)).alias("contents"), F.min("times").alias("fewest")).filter("contents > 1 and fewest = 1")
+    return settled, distinct.join(still_open.select(shared), shared).select("at.*", shared, F.least("times", F.lit(2)).alias("times"))
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Per row of (row, text): the places, as a list of (first, last), where a repeated string starts."""
-    found = land(find_runs(docs), "text-runs")
-    sample = F.min(F.struct("row", "first", "last", "lead")).alias("at")
-    distinct = land(found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("times"), sample), "distinct-runs")
-    settled = found.join(distinct.filter("times > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi").select("row", "first", "last")
-
-    open_anchors = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches"), F.min("times").alias("fewest")).filter("stretches > 1 and fewest = 1")
-    apart = distinct.join(open_anchors.select("anchor"), "anchor").select("at.*", "anchor", F.least("times", F.lit(2)).alias("times"))
+    found = land(find_runs(docs), "text-runs").withColumn("times", F.lit(1).cast("bigint"))
+    whole_runs, apart = settle(found, "anchor", "whole", ["row", "first", "last", "lead"])
     wanted = apart.groupBy("row").agg(F.collect_list(F.struct("first", "last", "lead", "anchor", "times")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,29 +188,29 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             data = [text.as_py().encode() for text in batch.column("text")]
             pieces = [data[k][first : last + LENGTH] for k, first, last in zip(owner.tolist(), held.field("first").to_pylist(), held.field("last").to_pylist())]
             columns = [batch.column("row").take(pa.array(owner)), *(held.field(name) for name in ("first", "lead", "anchor", "times")), pa.array(pieces, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "first", "lead", "anchor", "times", "text"])
+            yield pa.RecordBatch.from_arrays(columns, ["row", "stretch", "lead", "anchor", "times", "text"])
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, first, last, core, hull = blocks(batch.column("text"), *(batch.column(name).to_numpy() for name in ("lead", "anchor")))
+            row, stretch, times = (batch.column(name).to_numpy()[owner] for name in ("row", "stretch", "times"))
+            columns = [row, stretch, stretch + first, stretch + last, core, hull, times]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["row", "stretch", "first", "last", "core", "hull", "times"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+    def to_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            anchor = rows["anchor"].to_numpy()
-            whole = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0  # the last anchor may go on in the next batch
-            if whole:
-                yield spans(rows.slice(0, whole))
-            held = rows.slice(whole)
-        if held is not None and len(held):
-            yield spans(held)
-
-    def spans(rows: pa.Table) -> pa.RecordBatch:
-        owner, first, last = repeated_strings(rows).T
-        start = rows["first"].to_numpy()[owner]
-        return pa.RecordBatch.from_arrays([pa.array(rows["row"].to_numpy()[owner]), pa.array(start + first), pa.array(start + last)], ["row", "first", "last"])
+            row, stretch, first, last, lead, anchor, times = (batch.column(name).to_numpy() for name in ("row", "stretch", "first", "last", "lead", "anchor", "times"))
+            owner, place, key = strings(batch.column("text"), lead, anchor, first - stretch, last - stretch)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in (key, row[owner], stretch[owner] + place, times[owner])], ["key", "row", "place", "times"])
 
     texts = docs.dropDuplicates(["row"]).join(wanted, "row").select("row", "text", "cuts")
-    stretches = texts.mapInArrow(cut, "row bigint, first bigint, lead bigint, anchor bigint, times bigint, text binary")
-    ends = stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "row bigint, first bigint, last bigint")
-    return settled.union(ends).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("starts"))
+    stretches = land(texts.mapInArrow(cut, "row bigint, stretch bigint, lead bigint, anchor bigint, times bigint, text binary"), "stretches")
+    parts = land(stretches.mapInArrow(to_blocks, "row bigint, stretch bigint, first bigint, last bigint, core bigint, hull bigint, times bigint"), "blocks")
+    whole_blocks, apart = settle(parts, "core", "hull", ["row", "stretch", "first", "last"])
+    single = land(apart.join(stretches.drop("times"), ["row", "stretch"]).mapInArrow(to_strings, "key bigint, row bigint, place bigint, times bigint"), "strings")
+    again = single.groupBy("key").agg(F.sum("times").alias("times")).filter("times > 1").select("key")
+    ends = single.filter("times = 1").join(again, "key", "left_semi").select("row", F.col("place").alias("first"), F.col("place").alias("last"))
+    return whole_runs.union(whole_blocks).union(ends).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("starts"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -14,7 +14,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DIMENSIONS = 4096
@@ -74,18 +74,21 @@ class Centroids:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> Centroids:
-    """Fit centroids on about ``sample`` labelled texts, as many of each language where there are enough.
+    """Fit centroids on at most ``sample`` distinct labelled texts, as many of each language where there are enough.
 
-    Rows without a text or a language are left out.  Texts are chosen by their
-    hash, so the choice doesn't depend on how the rows are partitioned.
+    Every language has at least one text.  Rows without a text or a language are
+    left out, and copies of a text count once.  Texts are chosen in the order of
+    their hash, so the choice doesn't depend on how the rows are partitioned.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("text is not null and lang is not null")
-    counts = {row.lang: row["count"] for row in rows.groupBy("lang").count().collect()}
-    if not counts:
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("text is not null and lang is not null").withColumn("hash", F.xxhash64("text"))
+    langs = rows.select("lang").distinct().count()
+    if not langs:
         return Centroids([], [])
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / len(counts) / n))])
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-    chosen = chosen.orderBy("lang", F.xxhash64("text"), "text").collect()
+    in_order = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    first = rows.select("lang", "hash").distinct().withColumn("place", in_order).filter(F.col("place") <= max(1, sample // langs))
+    last = {row.lang: row.last for row in first.groupBy("lang").agg(F.max("hash").alias("last")).collect()}
+    bound = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])
+    chosen = rows.filter(F.col("hash") <= bound[F.col("lang")]).distinct().orderBy("lang", "hash", "text").collect()
     return Centroids([row.text for row in chosen], [row.lang for row in chosen])
 
 

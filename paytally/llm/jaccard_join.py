@@ -8,7 +8,7 @@ directly or through others form a component.
 2. Sets of similar size share a band.  In each band the shingles' hash range is
    cut into parts; two sets that link differ in so few shingles that some parts
    agree.  A set is listed under the content of each of its parts, in its own
-   band and in the next one up where a larger partner may be.
+   band and in each one above where a larger partner may be.
 3. Sets listed together form a tile.  Within a tile every pair is held against
    the sets' bitmaps, which keep the parity of the shingles hashed to each bit:
    the bits in which two of them differ bound the overlap from above.  Long
@@ -77,9 +77,11 @@ def parity_bitmap(hashes: np.ndarray) -> bytes:
 def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the contents of a set's parts, in each band where a linked set may be."""
     own = math.floor(math.log(len(hashes)) / math.log(BAND) + 1e-9)
-    partner_above = len(hashes) * 100 / percent >= BAND ** (own + 1) - 1e-6
+    top = own
+    while len(hashes) * 100 / percent >= BAND ** (top + 1) - 1e-6:  # a larger partner may be there
+        top += 1
     keys = []
-    for band in [own, own + 1] if partner_above else [own]:
+    for band in range(own, top + 1):
         differing = 2 * BAND ** (band + 1) * (100 - percent) / (100 + percent)  # at most, between linked sets
         parts = max(math.floor(differing) + 1, FEWEST_PARTS)
         spread = mix(hashes + np.uint64(band + 1))

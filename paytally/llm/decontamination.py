@@ -76,6 +76,7 @@ class Items:
         length = np.array([len(text) for text in self.texts], np.int64)
         self.edits = np.minimum(length * EDIT_PERCENT // 100, length // Q - 1)
         self.bound = length + 1 - Q * (self.edits + 1)
+        self.band = np.maximum(BAND, self.edits + 1)  # so that a quote reaches into the next band at most
         self.present = np.zeros(1 << TABLE_BITS, bool)
         self.present[self.slot(self.gram)] = True
 
@@ -92,15 +93,15 @@ class Items:
         times = last - first
         hit = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
         item, diagonal = self.item[hit], np.repeat(at, times) - self.place[hit]
-        band, within = np.divmod(diagonal, BAND)
+        band, within = np.divmod(diagonal, self.band[item])
         overlap = within <= self.edits[item]  # also the last diagonals of the band before
         key = np.concatenate([item, item[overlap]]) << 40 | np.concatenate([band, band[overlap] - 1]) + (1 << 39)
         key, count = np.unique(key, return_counts=True)
         item, band = key >> 40, (key & (1 << 40) - 1) - (1 << 39)
         found = set()
         for i, b in zip(item[enough := count >= self.bound[item]].tolist(), band[enough].tolist()):
-            edits = int(self.edits[i])
-            if match := align(self.texts[i], data, b * BAND, (b + 1) * BAND + edits + 1, edits):
+            edits, width = int(self.edits[i]), int(self.band[i])
+            if match := align(self.texts[i], data, b * width, (b + 1) * width + edits + 1, edits):
                 found.add((i, match[1], match[2], match[0]))
         return sorted(found)
 

@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.llm import decontamination, jaccard_join, language_id, line_dedup, packing, pitman_yor, quality_rules, repeated_text
+from paytally.llm import (
+    decontamination,
+    filter_audit,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    merkle_manifest,
+    packing,
+    pitman_yor,
+    quality_rules,
+    repeated_text,
+    simhash,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +80,29 @@ def run_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the bytes that lie in strings of 400 bytes found elsewhere too, and a digest of the rest."""
     cleaned = repeated_text.remove_repeats(table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_merkle_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its proof in the manifest of all documents, and whether a copy passes it.
+
+    In the copy every second document, by a hash of its id, has lost its line breaks.
+    """
+    values = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    text = F.col("text")
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)
+    leaf, found = merkle_manifest.row_digest(*values, text), merkle_manifest.row_digest(*values, damaged)
+    leaves = table(spark, tables_dir, "documents").select(F.col("source").alias("group"), F.col("doc_id").alias("rank"), leaf.alias("leaf"), found.alias("found"))
+    manifest = merkle_manifest.prove(leaves)
+    folded = manifest.withColumn("folded_root", merkle_manifest.fold(F.col("found"), F.col("proof")))
+    proof = merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256")
+    return folded.select(F.col("rank").alias("doc_id"), "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def run_simhash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the group of documents within four bits of each other."""
+    return simhash.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def run_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, order of five filters and step: what the filter removes, and what that costs."""
+    return filter_audit.audit(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))

@@ -56,14 +56,15 @@ def number(leaves: DataFrame, levels: int) -> DataFrame:
     the count of each group in each partition is gathered to number the leaves.
     """
     order = ["group", "rank", "leaf"]
-    placed = land(leaves.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()), "sorted-leaves")
+    held = land(leaves, "leaves")  # drawing the ranges reads it once more
+    placed = land(held.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()), "sorted-leaves")
     runs = placed.groupBy("group", F.shiftright("at", 33).alias("part")).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = F.sum("n").over(Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     size = F.sum("n").over(Window.partitionBy("group"))
     shifts = runs.select(F.col("group").alias("of"), "part", (F.coalesce(earlier, F.lit(0)) - F.col("first")).alias("shift"), size.alias("size"))
     met = placed.join(shifts, F.col("group").eqNullSafe(F.col("of")) & (F.shiftright("at", 33) == F.col("part")))
-    held = FANOUT**levels
-    return met.select(*leaves.columns, (F.col("at") + F.col("shift")).alias("position"), F.ceil(F.col("size") / held).alias("blocks")).withColumn("block", F.floor(F.col("position") / held))
+    block = FANOUT**levels
+    return met.select(*leaves.columns, (F.col("at") + F.col("shift")).alias("position"), F.ceil(F.col("size") / block).alias("blocks")).withColumn("block", F.floor(F.col("position") / block))
 
 
 def hash_block(rows: pa.Table, levels: int) -> pa.Table:
@@ -124,7 +125,9 @@ def grow(leaves: DataFrame, levels: int) -> tuple[DataFrame, DataFrame]:
     """
     numbered = number(leaves, levels)
     added = [T.StructField("block", T.LongType()), T.StructField("proof", T._parse_datatype_string(PROOF)), T.StructField("node", T.StringType())]
-    hashed = numbered.select(*leaves.columns, "position", "blocks", "block").groupBy("group", "block").applyInArrow(lambda rows: hash_block(rows, levels), T.StructType([*leaves.schema.fields, *added]))
+    # A proof is many times as long as its leaf, so Spark must not merge partitions by the leaves' size.
+    dealt = numbered.repartition(int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions")), "group", "block")
+    hashed = dealt.select(*leaves.columns, "position", "blocks", "block").groupBy("group", "block").applyInArrow(lambda rows: hash_block(rows, levels), T.StructType([*leaves.schema.fields, *added]))
     hashed = land(hashed, "hashed-leaves")
     sizes = hashed.groupBy("group").agg((F.max("block") + 1).alias("blocks")).withColumnRenamed("group", "of")
     blocks = hashed.groupBy("group", "block").agg(F.first("node").alias("node")).join(sizes, F.col("group").eqNullSafe(F.col("of")))

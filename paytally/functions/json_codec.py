@@ -7,18 +7,21 @@ Text after the closing bracket is ignored.  Numeric fields take numbers or
 numeric strings; a missing or null number becomes 0.  Anything else rejects
 the whole message, so no payment of a bad message is ever counted.
 
-Each array element is parsed into a ``map<string,variant>``: that keeps the
-field names (so unknown or miscased names can be rejected), the kind of each
-value, and decimals as they are written, without a float in between.
+Each array element is parsed into a ``map<string,string>``: that keeps the
+field names, so unknown or miscased names can be rejected.  Fractions with more
+digits than a float holds are read once more as decimals, to the last cent.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paytally.functions import numbers
-from paytally.schemas import PAYMENT_FIELDS, SUMMARY_FIELDS
+from paytally.schemas import AMOUNT, PAYMENT_FIELDS, PAYMENT_VALUES, SUMMARY_FIELDS
 
 # Strict JSON: no single quotes, comments, unquoted names or leading zeros.
 STRICT_JSON = {
@@ -41,31 +44,52 @@ _ARRAY_START = r"^[ \t\r\n]*\["
 
 _INT_FIELDS = ["customerId", "brandID", "paymentType", "transactionTypeId"]
 
-# Kinds of value that no field may have.
-_NOT_SCALAR = r"^(OBJECT|ARRAY|BOOLEAN)"
+_EXACT = "decimal(38,18)"
+# Amounts that a float may not hold exactly have 16 digits or more.
+_LONG_AMOUNT = r'totalAmount"\s*:\s*-?[0-9.]{17}'
 
+# Order ids that may be a JSON boolean, object or array, or a string that reads like one.
+_MAYBE_NOT_TEXT = r"^(true$|false$|\{|\[)"
 
-def _decoded_element(e: Column) -> Column:
-    """One parsed element as a typed payment struct with an ``ok`` flag."""
-    fields = []
-    oks = [e.isNotNull(), F.forall(F.map_keys(e), lambda k: k.isin(PAYMENT_FIELDS))]
+
+def _all(oks: list[Column]) -> Column:
+    return F.coalesce(reduce(and_, oks), F.lit(False))
+
+
+def _exact(text: Column, number: Column) -> Column:
+    """The amount that a text spells: ``number`` is exact where the parser gives the text through a float."""
+    return F.when(text.try_cast(_EXACT).isNotNull(), F.coalesce(number, text.try_cast(_EXACT)))
+
+
+def _converted_element(e: Column, exact: Column) -> Column:
+    """One parsed element as ``values``, null where not convertible, and ``raw``, its texts by name."""
+    values = []
     for name in PAYMENT_FIELDS:
-        text = e.getItem(name).cast("string")
-        oks.append(F.coalesce(~F.schema_of_variant(e.getItem(name)).rlike(_NOT_SCALAR), F.lit(True)))
+        text = e.getItem(name)
         if name in _INT_FIELDS:
-            value, ok = numbers.integral(text, "int")
+            text = numbers.integral_or_null(text, "int")
         elif name == "payTime":
-            value, ok = numbers.integral(text, "bigint")
+            text = numbers.integral_or_null(text, "bigint")
         elif name == "totalAmount":
-            value, ok = numbers.amount(text, 18, 2)
-        else:
-            value, ok = text, F.lit(True)
+            text = _exact(text, exact["totalAmount"]).try_cast(AMOUNT)
+        values.append(text.alias(name))
+    return F.struct(F.struct(*values).alias("values"), e.alias("raw"))
+
+
+def _checked_element(c: Column) -> Column:
+    """A converted element as a typed payment struct with an ``ok`` flag."""
+    raw, fields = c["raw"], []
+    given = F.lit(0)
+    for name in PAYMENT_FIELDS:
+        value = c["values"][name]
+        given = given + value.isNotNull().cast("int")
+        if name != "saleOrderId":
+            value = F.coalesce(value, F.lit(0).cast(PAYMENT_VALUES[name].dataType))
         fields.append(value.alias(name))
-        oks.append(ok)
-    ok_all = oks[0]
-    for ok in oks[1:]:
-        ok_all = ok_all & ok
-    return F.struct(*fields, F.coalesce(ok_all, F.lit(False)).alias("ok"))
+    # Every text that is there belongs to a known field and became a value.
+    texts = F.size(F.filter(F.map_values(raw), lambda text: text.isNotNull()))
+    ok = (texts == given) & F.forall(F.map_keys(raw), lambda name: name.isin(PAYMENT_FIELDS))
+    return F.struct(*fields, F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
 def payment_items(value: Column) -> Column:
@@ -76,20 +100,25 @@ def payment_items(value: Column) -> Column:
     is not a JSON array of objects.  ``message_accepted`` turns it into the
     message's verdict.
     """
-    parsed = F.from_json(value, "array<map<string,variant>>", STRICT_JSON)
-    return F.transform(parsed, _decoded_element)
+    parsed = F.from_json(value, "array<map<string,string>>", STRICT_JSON)
+    numbers_only = f"array<struct<totalAmount:{_EXACT}>>"
+    exact = F.when(value.rlike(_LONG_AMOUNT), F.from_json(value, numbers_only, STRICT_JSON))
+    converted = F.zip_with(parsed, F.coalesce(exact, F.array().cast(numbers_only)), _converted_element)
+    return F.transform(converted, _checked_element)
 
 
 def message_accepted(value: Column, items: Column) -> Column:
     """True when the message opens with an array and every element is ``ok``.
 
     ``items`` should be a column already holding ``payment_items(value)``:
-    referring to it by name keeps the JSON parse from running twice.
+    referring to it by name keeps the JSON parse from running twice.  Only
+    messages with an order id such as ``true`` or ``{...}`` are parsed again, to
+    tell such text from a JSON boolean or object.
     """
-    return F.coalesce(
-        value.rlike(_ARRAY_START) & F.forall(items, lambda x: x["ok"]),
-        F.lit(False),
-    )
+    kinds = F.from_json(value, "array<struct<saleOrderId:variant>>", STRICT_JSON)
+    is_text = F.forall(kinds, lambda e: F.coalesce(F.schema_of_variant(e["saleOrderId"]).isin("STRING", "BIGINT"), F.lit(True)))
+    doubtful = F.exists(items, lambda x: x["saleOrderId"].rlike(_MAYBE_NOT_TEXT))
+    return _all([value.rlike(_ARRAY_START), F.forall(items, lambda x: x["ok"]), F.when(doubtful, is_text).otherwise(True)])
 
 
 def decode_payment_array(value: Column) -> Column:
@@ -127,7 +156,8 @@ def parse_summary_object(doc: Column) -> Column:
     ``ok`` is true when the document is a JSON object holding exactly the
     seven summary fields, none of them null, with numbers that fit.
     """
-    parsed = F.from_json(doc, "map<string,variant>", STRICT_JSON)
+    parsed = F.from_json(doc, "map<string,string>", STRICT_JSON)
+    exact = F.from_json(doc, f"struct<totalAmount:{_EXACT}>", STRICT_JSON)["totalAmount"]
     fields = []
     oks = [
         parsed.isNotNull(),
@@ -136,21 +166,18 @@ def parse_summary_object(doc: Column) -> Column:
         doc.rlike(r"^[ \t\r\n]*\{"),
     ]
     for name in SUMMARY_FIELDS:
-        text = parsed.getItem(name).cast("string")
+        text = parsed.getItem(name)
         if name == "customerPaymentId":
             value, ok = text, F.lit(True)
         elif name == "useTime":
             value, ok = numbers.integral(text, "bigint")
         elif name == "totalAmount":
-            value, ok = numbers.amount(text, 28, 2)
+            value, ok = numbers.amount(_exact(text, exact), 28, 2)
         else:
             value, ok = numbers.integral(text, "int")
         fields.append(value.alias(name))
         oks.append(text.isNotNull() & ok)
-    ok_all = oks[0]
-    for ok in oks[1:]:
-        ok_all = ok_all & ok
-    return F.struct(*fields, F.coalesce(ok_all, F.lit(False)).alias("ok"))
+    return F.struct(*fields, _all(oks).alias("ok"))
 
 
 def parse_summary_message(value: Column) -> Column:

@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 _WIDE_DECIMAL = "decimal(38,18)"
 
 
+def integral_or_null(text: Column, sql_type: str) -> Column:
+    """The whole part of a number, or null if there is none that fits ``sql_type``."""
+    return F.coalesce(text.try_cast(sql_type), text.try_cast(_WIDE_DECIMAL).try_cast(sql_type))
+
+
 def integral(text: Column, sql_type: str) -> tuple[Column, Column]:
     """Integer field: fractions drop toward zero, the value must fit ``sql_type``."""
-    parsed = text.try_cast(_WIDE_DECIMAL).try_cast(sql_type)
+    parsed = integral_or_null(text, sql_type)
     return F.coalesce(parsed, F.lit(0).cast(sql_type)), text.isNull() | parsed.isNotNull()
 
 

@@ -100,3 +100,11 @@ COMMITTED_OFFSETS = T.StructType(
         T.StructField("committed_ts", T.TimestampType()),
     ]
 )
+
+TOPIC_READS = T.StructType(
+    [
+        T.StructField("src_partition", T.LongType()),
+        T.StructField("read_ts", T.TimestampType()),
+        T.StructField("next_offset", T.LongType()),
+    ]
+)

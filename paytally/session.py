@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The state store that transformWithState needs, and that keeps large keyed
 # state off the JVM heap.
@@ -103,3 +103,13 @@ def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[
         yield
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def land(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
+
+    For tables that a job reads more than once; it also cuts the lineage.
+    """
+    path = os.path.join(new_work_dir(df.sparkSession, job), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

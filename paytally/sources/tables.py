@@ -47,6 +47,10 @@ def committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "committed_offsets", schemas.COMMITTED_OFFSETS)
 
 
+def topic_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "topic_reads", schemas.TOPIC_READS)
+
+
 def schema_of(spark: SparkSession, tables_dir: str, name: str) -> T.StructType:
     """The stored schema of a table, read from its footer without scanning rows."""
     return spark.read.parquet(table_path(tables_dir, name)).schema

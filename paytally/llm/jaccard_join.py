@@ -9,16 +9,15 @@ directly or through others form a component.
    cut into parts; two sets that link differ in so few shingles that some parts
    agree.  A set is listed under the content of each of its parts, in its own
    band and in each one above where a larger partner may be.
-3. Sets listed together form a tile.  Within a tile every pair is held against
-   the sets' bitmaps, which keep the parity of the shingles hashed to each bit:
-   the bits in which two of them differ bound the overlap from above.  Long
-   lists are dealt out over several tiles.
+3. Sets listed together form a tile.  Pairs in a tile are held against the sets'
+   bitmaps, which keep the parity of the shingles hashed to each bit: the bits in
+   which two of them differ bound the overlap from above.
 4. Pairs that pass are checked exactly on the sorted shingle arrays.
 
-A group of thousands of near copies has millions of links.  The first pass over
-the tiles therefore takes just enough pairs to connect each group; the second
-takes every pair that passes the bound between different components, so no link
-between components is lost and no group is written out pair by pair.
+A group of thousands of near copies has millions of links.  A first pass therefore
+compares each set with two of its tile, which connects most of every group.  The
+second takes the pairs that different components hold, so no link between
+components is lost and no group is compared pair by pair once it is connected.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,8 +44,6 @@ LISTED = 60
 FEWEST_PARTS = 32
 # 64-bit words of a bitmap.
 BITMAP = 16
-# Sets of one list that are compared in one place.
-TILE = 1000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -68,10 +65,10 @@ def shingle_hashes(text: str | None, words: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-def parity_bitmap(hashes: np.ndarray) -> bytes:
+def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
     """A bitmap whose bits tell whether an odd number of the hashes fell on them."""
     counts = np.bincount((mix(hashes) >> np.uint64(40)).astype(np.int64) % (64 * BITMAP), minlength=64 * BITMAP)
-    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
 
 
 def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
@@ -107,85 +104,62 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 digests.append(xxhash.xxh3_128_digest(hashes.tobytes()))
                 bitmaps.append(parity_bitmap(hashes))
                 keys.append(part_keys(hashes, percent).view(np.int64) if len(hashes) else [])
-            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bitmaps, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bitmaps, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("row"), *columns], names)
 
-    fields = [docs.schema["doc"], docs.schema["row"], T.StructField("n", T.LongType()), T.StructField("digest", T.BinaryType()), T.StructField("bitmap", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType()))]
+    fields = [docs.schema["doc"], docs.schema["row"], T.StructField("n", T.LongType()), T.StructField("digest", T.BinaryType()), T.StructField("bitmap", T.ArrayType(T.LongType())), T.StructField("keys", T.ArrayType(T.LongType()))]
     names = [field.name for field in fields]
     return docs.mapInArrow(sign, T.StructType(fields))
 
 
 def tiles(sets: DataFrame) -> DataFrame:
-    """One row (tile, side, digest, n, bitmap) per set and tile that it is compared in.
+    """One row (tile, digest, low, high) per set and tile; low and high are the extreme digests in the tile.
 
-    Lists of one set are dropped.  A list of more than ``TILE`` sets is cut into
-    blocks, and every two blocks meet in a tile of their own (sides 0 and 1).
+    Tiles of a single set are dropped.
     """
-    listed = sets.select("digest", F.explode("keys").alias("key"))
-    shared = land(listed.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1"), "shared-parts")
-    blocks = F.ceil(F.col("sets") / TILE).cast("int")
-    members = listed.join(shared, "key").select("digest", "key", blocks.alias("blocks"), F.pmod(F.xxhash64("digest"), blocks).cast("int").alias("own"))
-    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    side = F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int"))
-    placed = met.select("digest", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), side.alias("side"))
-    return placed.join(sets.select("digest", "n", "bitmap"), "digest")
+    listed = sets.select("digest", F.explode("keys").alias("tile"))
+    shared = listed.groupBy("tile").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).filter("low < high")
+    return listed.join(land(shared, "shared-parts"), "tile")
 
 
-def compare(members: DataFrame, percent: int, connect_only: bool) -> DataFrame:
-    """Pairs (a, b) of different labels in a tile whose bitmaps allow a link.
+def may_link(percent: int) -> Column:
+    """Whether the bitmaps of sets ``a`` and ``b`` leave room for a link.
 
-    With ``connect_only``, pairs that earlier ones already connect are left out.
+    Each is a struct (n, bitmap).  Every bit in which the bitmaps differ stands
+    for a shingle at least that the sets do not share.
     """
+    total = F.col("a.n") + F.col("b.n")
+    needed = F.ceil(percent * total / (100 + percent))  # shared shingles
+    differing = sum(F.bit_count(F.col("a.bitmap")[k].bitwiseXOR(F.col("b.bitmap")[k])) for k in range(BITMAP))
+    return (F.least("a.n", "b.n") >= needed) & (differing <= total - 2 * needed)
+
+
+def possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs of digests (a, b) whose bitmaps allow a link."""
+    pairs = pairs.select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right")).filter("left < right").distinct()
+    side = lambda key, name: sets.select(F.col("digest").alias(key), F.struct("n", "bitmap").alias(name))
+    met = pairs.join(side("left", "a"), "left").join(side("right", "b"), "right")
+    return met.filter(may_link(percent)).select(F.col("left").alias("a"), F.col("right").alias("b"))
 
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        names, name = np.unique(np.array(rows["digest"].to_pylist(), object), return_inverse=True)
-        _, label = np.unique(np.array(rows["label"].to_pylist(), object), return_inverse=True)
-        tile, side, n = (rows[column].to_numpy() for column in ("tile", "side", "n"))
-        bitmap = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(-1, BITMAP)
-        root = np.arange(label.max() + 1)
-        found = [np.zeros((0, 2), np.int64)]
-        for step in range(1, len(tile)):  # rows that are ``step`` apart
-            i = np.flatnonzero(tile[step:] == tile[:-step])
-            if not len(i):
-                break
-            j = i + step
-            total = n[i] + n[j]
-            needed = -(-percent * total // (100 + percent))  # shared shingles, rounded up
-            maybe = (root[label[i]] != root[label[j]]) & ((side[i] != side[j]) | (side[i] == 2)) & (np.minimum(n[i], n[j]) >= needed)
-            i, j, room = i[maybe], j[maybe], (total - 2 * needed)[maybe]
-            close = np.bitwise_count(bitmap[i] ^ bitmap[j]).sum(1, dtype=np.int64) <= room
-            i, j = i[close], j[close]
-            if connect_only and len(i):
-                fresh = []
-                for k, (x, y) in enumerate(zip(label[i].tolist(), label[j].tolist())):
-                    while root[x] != x:
-                        x = root[x]
-                    while root[y] != y:
-                        y = root[y]
-                    if x != y:
-                        root[max(x, y)] = min(x, y)
-                        fresh.append(k)
-                while (flat := root[root]).tobytes() != root.tobytes():
-                    root = flat
-                i, j = i[fresh], j[fresh]
-            found.append(np.stack([name[i], name[j]], 1))
-        links = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(names[links[:, k]], pa.binary()) for k in (0, 1)], ["a", "b"])
-
-    def by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            tile = rows["tile"].to_numpy()
-            whole = int(np.searchsorted(tile, tile[-1])) if len(tile) else 0  # the last tile may go on in the next batch
-            if whole:
-                yield pairs(rows.slice(0, whole))
-            held = rows.slice(whole)
-        if held is not None and len(held):
-            yield pairs(held)
 
-    dealt = members.select("tile", "side", "digest", "n", "bitmap", "label").repartition("tile").sortWithinPartitions("tile")
-    return dealt.mapInArrow(by_tile, "a binary, b binary").distinct()
+def between_components(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in a tile that different components hold and whose bitmaps allow a link.
+
+    Only sets outside a tile's largest component are compared with the others, so
+    a tile whose sets are all connected costs nothing, whatever its size.
+    """
+    labels = components.withColumnRenamed("node", "digest")
+    placed = land(members.select("tile", "digest").join(labels, "digest", "left").select("tile", "digest", F.coalesce("component", "digest").alias("label")), "labelled-tiles")
+    sizes = placed.groupBy("tile", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("tile")
+    mixed = land(sizes.agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("labels")).filter("labels > 1").drop("labels"), "mixed-tiles")
+    held = placed.join(mixed, "tile").join(sets.select("digest", "n", "bitmap"), "digest")
+    held = land(held.select("tile", "digest", "label", F.struct("n", "bitmap").alias("set"), (F.col("label") != F.col("largest")).alias("outside")), "mixed-members")
+    left = held.filter("outside").select("tile", F.col("digest").alias("left"), F.col("label").alias("left_label"), F.col("set").alias("a"))
+    right = held.select("tile", F.col("digest").alias("right"), F.col("label").alias("right_label"), F.col("set").alias("b"), F.col("outside").alias("both"))
+    # Two sets outside meet twice; one meeting is enough.
+    once = ~F.col("both") | (F.col("left") < F.col("right"))
+    met = left.join(right, "tile").filter((F.col("left_label") != F.col("right_label")) & once & may_link(percent))
+    return met.select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b")).distinct()
 
 
 def verify(links: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -226,10 +200,9 @@ def near_duplicates(docs: DataFrame, words: int, percent: int, id_col: str = "do
     sets = land(signed.filter("n > 0").dropDuplicates(["digest"]).drop("doc"), "sets")
     members = land(tiles(sets), "tiles")
 
-    first = land(verify(compare(members.withColumn("label", F.col("digest")), percent, True), sets, docs, words, percent), "links")
-    joined = land(connect(first), "components").withColumnRenamed("node", "digest")
-    labelled = members.join(joined, "digest", "left").withColumn("label", F.coalesce("component", "digest"))
-    rest = verify(compare(labelled, percent, False), sets, docs, words, percent)
+    ends = members.select(F.col("digest").alias("a"), F.explode(F.array("low", "high")).alias("b"))
+    first = land(verify(possible_links(ends, sets, percent), sets, docs, words, percent), "links")
+    rest = verify(between_components(members, land(connect(first), "components"), sets, percent), sets, docs, words, percent)
     components = connect(first.union(rest)).withColumnRenamed("node", "digest")
 
     grouped = signed.select("doc", "row", "n", "digest").join(components, "digest", "left").withColumn("component", F.coalesce("component", "digest"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paytally import session
-from paytally.operators import decode, dedup, repeats
+from paytally.functions.timing import DEFAULT_GAP
+from paytally.operators import bursts, decode, dedup, repeats
 from paytally.plans.batch import landed_message_payments
 from paytally.schemas import AMOUNT, KEY, MESSAGE_POSITION, TOTAL
 from paytally.sources import tables
@@ -139,3 +142,22 @@ def feed_health(messages: DataFrame) -> DataFrame:
 def run_payment_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The health of the payment topic, per partition."""
     return feed_health(tables.payment_messages(spark, tables_dir))
+
+
+def publication_delays(payments: DataFrame, gap: dt.timedelta | float = DEFAULT_GAP) -> DataFrame:
+    """Per key, how long its payments wait for the summary that first counts them.
+
+    A payment waits from its record time until its burst is closed, so the bursts'
+    starts, sizes and ends give the longest and the average wait.  ``payments``
+    holds each payment once and is read several times.
+    """
+    closings = session.land(bursts.burst_closings(payments, gap, deduplicate=False), "delay-closings")
+    emitted, wide = F.unix_micros("emit_ts"), "decimal(38,0)"
+    waits = bursts.deltas_between(closings, gap).groupBy(*KEY).agg(
+        F.sum("payments").alias("payments"),
+        (F.max(emitted - F.unix_micros("burst_start")) / 1e6).alias("longest_wait_s"),
+        F.sum(F.col("payments") * emitted.cast(wide)).cast(wide).alias("emitted"),
+    )
+    made = payments.groupBy(*KEY).agg(F.sum(F.unix_micros("record_ts").cast("decimal(20,0)")).cast(wide).alias("made"))
+    mean = (F.col("emitted") - F.col("made")).cast("double") / F.col("payments") / 1e6
+    return waits.join(made, KEY).select(*KEY, "payments", "longest_wait_s", mean.alias("mean_wait_s"))

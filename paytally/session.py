@@ -80,6 +80,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder, on whatever file system it names; callers pass only folders they have made in this run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
     """Whether a streaming checkpoint already holds committed progress."""
     return path_exists(spark, os.path.join(checkpoint, "offsets"))

@@ -7,6 +7,9 @@ processing-time timer with one at *now + gap*; when a key has been quiet for
 is emitted - even when no new data arrives at all.  "Latest" follows arrival:
 a later batch wins, and within a batch record time, then position.
 
+Input is each ingested batch's activity per key (``ingest.activity_stream``), so a
+key reaches its Python task as one row a batch, however many payments it has.
+
 Opening totals from an earlier run's store enter as initial state, once.
 Emission points depend on arrival timing, so a replay may group payments
 differently from the event-time job; a key's last summary always carries its
@@ -26,7 +29,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from paytally.functions.timing import DEFAULT_GAP, micros
 from paytally.functions.keys import summary_id
@@ -61,7 +64,6 @@ OUTPUT = T.StructType(
     ]
 )
 _OUTPUT_COLUMNS = OUTPUT.fieldNames()
-_ORDER = ["t_us", "src_partition", "src_offset", "pos"]
 
 
 class WallClockQuietProcessor(StatefulProcessor):
@@ -81,16 +83,14 @@ class WallClockQuietProcessor(StatefulProcessor):
         return [int(key[0]), int(key[1]), 0, "0.00", None, None, None, False]
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.drop_duplicates(subset=["src_partition", "src_offset", "pos"])
-        batch = batch.sort_values(_ORDER, kind="mergesort")
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("batch", kind="mergesort")
         customer, payment_type, use_time, total, last_ms, brand, ttype, pending = self._current(key)
         earlier = (customer, payment_type, brand, ttype, use_time, total)
         total = Decimal(total) + sum((Decimal(str(a)) for a in batch["amount"]), Decimal("0.00"))
         last = batch.iloc[-1]
         now_ms = timerValues.getCurrentProcessingTimeInMs()
         self.state.update(
-            (customer, payment_type, int(use_time) + len(batch), str(total), now_ms,
+            (customer, payment_type, int(use_time) + int(batch["payments"].sum()), str(total), now_ms,
              int(last["brandID"]), int(last["transactionTypeId"]), True)
         )
         for t in list(self.handle.listTimers()):
@@ -124,22 +124,13 @@ class WallClockQuietProcessor(StatefulProcessor):
 
 
 def wall_clock_summaries(
-    payments: DataFrame,
+    activity: DataFrame,
     gap: dt.timedelta | float = DEFAULT_GAP,
     opening_snapshot: DataFrame | None = None,
 ) -> DataFrame:
-    """The processor's output stream over a payments stream."""
-    keyed = payments.filter(F.col("customerId").isNotNull() & F.col("paymentType").isNotNull())
-    rows = keyed.select(
-        *KEY,
-        F.unix_micros("record_ts").alias("t_us"),
-        "src_partition",
-        "src_offset",
-        "pos",
-        "brandID",
-        "transactionTypeId",
-        F.col("totalAmount").alias("amount"),
-    ).groupBy(*KEY)
+    """The processor's output stream over a stream of activity per key."""
+    keyed = activity.filter(F.col("customerId").isNotNull() & F.col("paymentType").isNotNull())
+    rows = keyed.select(*KEY, "payments", "amount", "brandID", "transactionTypeId", "batch").groupBy(*KEY)
     processor = WallClockQuietProcessor(micros(gap) // 1000)
     if opening_snapshot is None:
         return rows.transformWithStateInPandas(
@@ -161,29 +152,22 @@ def wall_clock_summaries(
     )
 
 
-def run_until_quiet(query, gap: dt.timedelta | float = DEFAULT_GAP, settle_s: float = 3.0, timeout_s: float = 600) -> None:
+def run_until_quiet(query: StreamingQuery, gap: dt.timedelta | float = DEFAULT_GAP, settle_s: float = 3.0) -> None:
     """Let a processing-time query drain its input, wait out the gap, then stop it.
 
     Processing-time timers fire only while the query runs, so a bounded run
-    keeps it alive until ``gap`` plus ``settle_s`` has passed with no input.
-    A run that is not done after ``timeout_s`` raises ``TimeoutError``.
+    keeps it alive until ``gap`` plus ``settle_s`` has passed with no input,
+    however long the input takes.
     """
-    deadline = time.monotonic() + timeout_s
     quiet_since = None
-    while True:
-        if time.monotonic() > deadline:
-            query.stop()
-            raise TimeoutError(f"the stream still had input after {timeout_s} s; its output is not complete")
+    while quiet_since is None or time.monotonic() - quiet_since <= micros(gap) / 1e6 + settle_s:
         if query.exception() is not None:
             raise query.exception()
         progress = query.lastProgress
-        busy = progress is not None and progress.get("numInputRows", 0) > 0
-        if progress is None or busy:
+        if progress is None or progress.get("numInputRows", 0) > 0:
             quiet_since = None
         elif quiet_since is None:
             quiet_since = time.monotonic()
-        elif time.monotonic() - quiet_since > micros(gap) / 1e6 + settle_s:
-            break
         time.sleep(0.5)
     query.stop()
 

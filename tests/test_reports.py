@@ -11,7 +11,7 @@ from itertools import combinations
 
 import pytest
 
-from paytally.operators import repeats
+from paytally.operators import bursts, repeats
 from paytally.plans import batch, reports
 from paytally.schemas import MESSAGES, PAYMENTS
 from paytally.sources import tables
@@ -118,6 +118,24 @@ def test_quantiles_of_a_busy_key(spark):
         assert sum(x <= row[name] for x in amounts) / len(amounts) >= q - 0.02
 
 
+def test_publication_delays(spark, folder, landed):
+    by_key = defaultdict(list)
+    for row in landed:
+        by_key[row.customerId, row.paymentType].append(row.record_ts)
+    want = {}
+    for key, times in by_key.items():
+        times.sort()
+        waits, end = [], None
+        for time, after in reversed(list(zip(times, [*times[1:], None]))):
+            if after is None or after - time > bursts.DEFAULT_GAP:
+                end = time + bursts.DEFAULT_GAP
+            waits.append((end - time).total_seconds())
+        want[key] = (len(waits), max(waits), sum(waits) / len(waits))
+    found = {tuple(row)[:2]: tuple(row)[2:] for row in reports.publication_delays(spark.createDataFrame(landed, PAYMENTS)).collect()}
+    assert found.keys() == want.keys()
+    assert all(found[key] == pytest.approx(want[key], abs=1e-5) for key in want)
+
+
 def plain_health(messages: list[tuple], payments: Counter, rejected: Counter) -> dict[int, tuple]:
     """``messages`` holds (partition, offset, record time) per row."""
     found = {}

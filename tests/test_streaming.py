@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import time
+from types import SimpleNamespace
 
+import pandas as pd
+from pyspark.sql import functions as F
 from timeline import BASE_MS, GAP, expected_rows, payments_df
 
 from paytally.schemas import MESSAGES, PAYMENTS
 from paytally.sources import topic
-from paytally.streaming import aggregator, ingest, messages, sinks
+from paytally.streaming import aggregator, ingest, messages, progress, sinks, timer
 from paytally.streaming import totals as stream_totals
 
 DELAY = dt.timedelta(milliseconds=500)
@@ -150,3 +154,88 @@ def test_topic_copies_count_each_message_once(spark, tmp_path):
     assert sorted(r.src_offset for r in messages.landed_messages(spark, copied).collect()) == list(range(6))
     assert sorted(map(str, (r.value for r in messages.written_values(spark, sent).collect()))) == sorted(map(str, MESSAGE_VALUES))
     assert messages.watermark_report(spark, seen).first().messages == 6
+
+
+def test_stream_stopped_with_input_left_goes_on_where_it_was(spark, tmp_path):
+    topic_path, rows = str(tmp_path / "topic"), payments_df(spark)
+    for offset in range(9):
+        rows.filter(f"src_offset = {offset}").coalesce(1).write.mode("append").parquet(topic_path)
+    job = aggregator.Aggregator(aggregator.AggregatorPaths(str(tmp_path / "out")), gap=GAP, delay=DELAY)
+    start = lambda: job.start(spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(topic_path), ingest.land_batch)
+    query = start()
+    while not query.recentProgress:
+        time.sleep(0.1)
+    query.stop()
+    read = spark.read.parquet(job.paths.payments).count()
+    assert 0 < read < 9
+    aggregator.wait(start(), 300)
+    job.finish(spark)
+    assert _summaries(spark, job.paths) == expected_rows()
+
+
+def test_carried_totals_read_one_bucket_and_stop_growing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(progress, "FOLD_EVERY", 3)
+    totals = progress.KeyTotals(str(tmp_path))
+    keys = [(customer, 1) for customer in range(40)]
+    table = lambda keys: spark.createDataFrame([(*key, 2, decimal.Decimal("1.50")) for key in keys], progress.TOTALS)
+    totals.open(table(keys[:5]))
+    bucket = {row.bucket for row in totals._dealt(table([(3, 1)])).collect()}
+    folders = []
+    for batch in range(10):
+        one = totals.before(table([(3, 1)]), batch)
+        assert {(r.customerId, r.useTime, r.totalAmount) for r in one.filter("customerId = 3").collect()} == {(3, 2 * batch + 2, decimal.Decimal("1.50") * (batch + 1))}
+        assert {row.bucket for row in one.select("customerId").withColumn("bucket", F.pmod(F.hash("customerId", F.lit(1)), F.lit(progress.BUCKETS))).collect()} == bucket
+        totals.add(table(keys), batch)
+        folders.append(len(list(tmp_path.glob("*/batch_id=*"))))
+    assert max(folders) == max(folders[:4]) and sorted(tuple(r)[2] for r in totals.before(table(keys), 10).collect()) == [20] * 35 + [22] * 5
+
+
+def test_late_totals_need_only_changes_since_the_last_whole_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_totals, "FOLD_EVERY", 2)
+    out, source = str(tmp_path / "totals"), str(tmp_path / "payments")
+    for k in range(5):
+        payments_df(spark, [(k, 1000 * k, 1, 1, 5, 3, 100), (k + 50, 5, k, 2, 5, 3, 10)]).coalesce(1).write.mode("append").parquet(source)
+        aggregator.wait(stream_totals.start_running_totals(spark.readStream.schema(PAYMENTS).parquet(source), out), 300)
+    want = {(1, 1): 5} | {(k, 2): 1 for k in range(5)}
+    current = stream_totals.current_totals(spark, out)
+    assert {(r.customerId, r.paymentType): r.useTime for r in current.collect()} == want
+    assert {int(p.name[9:]) for p in (tmp_path / "totals" / "whole").glob("batch_id=*")} == {1, 3}
+
+
+def test_a_busy_key_is_one_row_of_activity(spark):
+    rows = payments_df(spark, [(i, i % 7, 1, 1, i, 3, 100) for i in range(500)])
+    (row,) = ingest.key_activity(rows).collect()
+    assert tuple(row) == (1, 1, 500, decimal.Decimal("50000.00"), 496, 3)
+
+
+def _timer(now: list[int]) -> timer.WallClockQuietProcessor:
+    """A processor over a plain Python state, at the times of ``now``."""
+    held: dict = {"state": None, "timers": []}
+    state = SimpleNamespace(get=lambda: held["state"], update=lambda value: held.update(state=value))
+    processor = timer.WallClockQuietProcessor(10_000)
+    processor.init(SimpleNamespace(
+        getValueState=lambda name, schema: state,
+        listTimers=lambda: list(held["timers"]),
+        deleteTimer=held["timers"].remove,
+        registerTimer=held["timers"].append,
+    ))
+    processor.clock = SimpleNamespace(getCurrentProcessingTimeInMs=lambda: now[0])
+    processor.timers = held["timers"]
+    return processor
+
+
+def test_timer_gives_a_due_summary_before_new_payments_count(spark):
+    """The job was down when the quiet period ended, and new payments come first after its restart."""
+    now = [1000]
+    processor = _timer(now)
+    activity = lambda batch, n, brand: iter([pd.DataFrame({"payments": [n], "amount": [decimal.Decimal(n)], "brandID": [brand], "transactionTypeId": [1], "batch": [batch]})])
+    assert list(processor.handleInputRows((1, 2), activity(0, 3, 7), processor.clock)) == []
+    now[0] = 9000
+    assert list(processor.handleInputRows((1, 2), activity(1, 1, 8), processor.clock)) == [] and processor.timers == [19_000]
+    now[0] = 30_000
+    (due,) = processor.handleInputRows((1, 2), activity(2, 5, 9), processor.clock)
+    assert due.values.tolist() == [[1, 2, 8, 1, 4, "4.00", 19_000]]
+    fired = SimpleNamespace(getExpiryTimeInMs=lambda: 40_000)
+    (last,) = processor.handleExpiredTimer((1, 2), processor.clock, fired)
+    assert last.values.tolist() == [[1, 2, 9, 1, 9, "9.00", 40_000]]
+    assert list(processor.handleExpiredTimer((1, 2), processor.clock, fired)) == []

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from paytally.functions.keys import summary_id
 from paytally.functions.timing import DEFAULT_GAP, micros
 from paytally.operators import ordered_scan
-from paytally.operators.dedup import distinct_payments
 from paytally.schemas import KEY, ORDER, TOTAL
 
 def closing_payments(
@@ -29,10 +28,11 @@ def closing_payments(
     gap: dt.timedelta | float = DEFAULT_GAP,
     opening: DataFrame | None = None,
     slice_width: dt.timedelta | float = ordered_scan.DEFAULT_SLICE,
+    deduplicate: bool = False,
 ) -> DataFrame:
     """The payments that close a burst, with the key's cumulative totals at each.
 
-    ``payments`` holds one row per payment.  ``opening`` (KEY,
+    ``payments`` holds one row per payment, or copies too with ``deduplicate``.  ``opening`` (KEY,
     opening_use_time, opening_total) continues keys from stored totals.
     """
     gap_us = micros(gap)
@@ -44,6 +44,7 @@ def closing_payments(
         slice_width,
         keep=local_close,
         opening=opening,
+        deduplicate=deduplicate,
     )
     return scanned.filter(ordered_scan.closes_burst(F.col("_next_us"), F.col(ordered_scan.T_US), gap))
 
@@ -74,8 +75,7 @@ def quiet_period_summaries(
     Copies of a payment (same src_partition, src_offset and pos) count once.
     With ``opening``, every summary of a key adds its opening totals once.
     """
-    p = distinct_payments(payments) if deduplicate else payments
-    return summary_project(closing_payments(p, gap, opening, slice_width), gap)
+    return summary_project(closing_payments(payments, gap, opening, slice_width, deduplicate), gap)
 
 
 def burst_deltas(
@@ -95,8 +95,7 @@ def burst_closings(
     deduplicate: bool = True,
 ) -> DataFrame:
     """The closing payments with what ``deltas_between`` needs of them."""
-    p = distinct_payments(payments) if deduplicate else payments
-    return closing_payments(p, gap, None, slice_width).select(
+    return closing_payments(payments, gap, None, slice_width, deduplicate).select(
         *KEY,
         *ORDER,
         ordered_scan.T_US,

@@ -25,9 +25,9 @@ a slice, so ties are ordered by position exactly as a key-wide window would.
 
 The slice table is aggregated straight from the payments (map-side partial
 aggregation, no window), so it reads its input a second time but never
-shuffles payment rows; only the payment level sorts and windows them.  When
-the input is itself the output of a shuffle (deduplication), feeding the scan
-from a landed, already deduplicated table avoids repeating that shuffle.
+shuffles payment rows; only the payment level sorts and windows them.  Where
+copies have to be removed first, both levels shuffle the payments once by (KEY,
+slice); a landed table without copies saves the second of these shuffles.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.timing import micros
-from paytally.schemas import KEY, ORDER, TOTAL
+from paytally.schemas import KEY, ORDER, POSITION, TOTAL
 
 DEFAULT_SLICE = dt.timedelta(minutes=1)
 
@@ -94,10 +94,13 @@ def running(
     slice_width: dt.timedelta | float = DEFAULT_SLICE,
     keep: Column | None = None,
     opening: DataFrame | None = None,
+    deduplicate: bool = False,
 ) -> DataFrame:
     """Each payment with its key's running totals and the key's next payment time.
 
-    ``payments`` must hold one row per payment.  Adds ``useTime`` (count up
+    ``payments`` must hold one row per payment, unless ``deduplicate`` is set:
+    copies share key and time, so they are removed where their slice is put in
+    order, without a shuffle of their own.  Adds ``useTime`` (count up
     to and including the payment), ``totalAmount_cum`` (their sum),
     ``_t_us``, ``_next_us`` (the key's next payment time, null for the last)
     and ``_key_first_us`` (the key's first payment time).
@@ -107,6 +110,8 @@ def running(
     lies in a later slice has a null ``_local_next_us``.
     """
     sliced = with_slice(payments, slice_width)
+    if deduplicate:
+        sliced = sliced.repartition(*KEY, SLICE).dropDuplicates([*KEY, SLICE, *POSITION])
     in_slice = Window.partitionBy(*KEY, SLICE).orderBy(*ORDER)
     upto = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.select(

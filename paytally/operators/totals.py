@@ -47,8 +47,7 @@ def running_totals(
     deduplicate: bool = True,
 ) -> DataFrame:
     """One row per payment with its key's cumulative count and sum up to it."""
-    p = distinct_payments(payments) if deduplicate else payments
-    scanned = ordered_scan.running(p.select(*KEY, *ORDER, "totalAmount"), slice_width)
+    scanned = ordered_scan.running(payments.select(*KEY, *ORDER, "totalAmount"), slice_width, deduplicate=deduplicate)
     return scanned.select(
         "src_partition",
         "src_offset",

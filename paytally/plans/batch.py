@@ -60,9 +60,7 @@ def run_quiet_period_summaries(
 
 def run_summary_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary rows built from each burst's closing payment and cumulative totals."""
-    closings = bursts.closing_payments(
-        dedup.distinct_payments(tables.payment_rows(spark, tables_dir)), DEFAULT_GAP
-    )
+    closings = bursts.closing_payments(tables.payment_rows(spark, tables_dir), DEFAULT_GAP, deduplicate=True)
     return bursts.summary_project(closings, DEFAULT_GAP)
 
 

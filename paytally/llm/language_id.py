@@ -10,8 +10,6 @@ farther from that centroid than nearly all texts that formed it.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +20,6 @@ CENTROIDS = 4
 SAMPLE = 2000
 UNDETERMINED = "und"
 NO_LETTERS = bytes({*range(33, 127)} - {*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz'"})
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def letter_groups(text: str) -> np.ndarray:
@@ -65,7 +62,7 @@ class Centroids:
 
     def nearest(self, text: str | None) -> tuple[str, float, bool]:
         """(language, cosine, near enough); ``und`` for a text without letters."""
-        if not self.langs or text is None or not LETTER.search(text):
+        if not self.langs or text is None or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         vector = letter_groups(text) * self.weight
         cosines = self.centres @ vector / np.linalg.norm(vector)

@@ -99,10 +99,15 @@ def scan(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id") -> DataFr
     of trees that see a secret, ``masked`` the value's first third, at most four characters.
     Null texts have no candidates; repeated rows are reported once each.  With
     findings of one kind only there is nothing to learn, and the forest agrees.
+    Without any finding among the candidates nothing tells false alarms apart: every
+    candidate is reported as a secret, with a null score.
     """
     described = land(describe(land(candidates(docs, id_col), "secret-candidates"), land(common_words(docs), "dictionary")), "described-candidates")
     labelled = land(described.join(findings.select("doc", "place", F.col("label").cast("double").alias("label")).distinct(), ["doc", "place"]), "labelled-candidates")
     if labelled.isEmpty():
-        raise ValueError("no labelled finding is among the candidates")
-    scored = train(labelled).transform(described).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
-    return scored.select(F.col("doc").alias(id_col), "place", F.rpad(F.left("value", F.least(F.lit(4), F.floor(F.length("value") / 3)).cast("int")), 8, "*").alias("masked"), F.coalesce("score", F.lit(0.0)).alias("score"), (F.coalesce("score", F.lit(0.0)) >= 0.5).alias("secret"))
+        judged = described.select("*", F.lit(None).cast("double").alias("score"), F.lit(True).alias("secret"))
+    else:
+        share = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+        judged = train(labelled).transform(described).withColumn("score", share).withColumn("secret", F.col("score") >= 0.5)
+    shown = F.left("value", F.least(F.lit(4), F.floor(F.length("value") / 3)).cast("int"))
+    return judged.select(F.col("doc").alias(id_col), "place", F.rpad(shown, 8, "*").alias("masked"), "score", "secret")

@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 Q = 8
 BAND = 64
 EDIT_PERCENT = 8
-SHORTEST = 32
+# Items of fewer bytes are found word for word only.
+SHORTEST_EDITED = 32
 BLOCK_BYTES = 8 << 20
 TABLE_BITS = 22
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -74,7 +75,7 @@ class Items:
         order = np.argsort(gram, kind="stable")
         self.gram, self.item, self.place = gram[order], item[order], place[order]
         length = np.array([len(text) for text in self.texts], np.int64)
-        self.edits = np.minimum(length * EDIT_PERCENT // 100, length // Q - 1)
+        self.edits = np.where(length < SHORTEST_EDITED, 0, np.minimum(length * EDIT_PERCENT // 100, length // Q - 1))
         self.bound = length + 1 - Q * (self.edits + 1)
         self.band = np.maximum(BAND, self.edits + 1)  # so that a quote reaches into the next band at most
         self.present = np.zeros(1 << TABLE_BITS, bool)
@@ -108,7 +109,7 @@ class Items:
 
 def item_blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[list, Items]]:
     """The items' ids and indexed texts, in blocks of about ``BLOCK_BYTES``."""
-    long = items.filter(F.octet_length(text_col) >= SHORTEST).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    long = items.filter(F.octet_length(text_col) >= Q).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     size = long.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
     blocks = -(-size // BLOCK_BYTES)
     for block in range(blocks):
@@ -122,8 +123,9 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     Letters match in either case.  ``start`` and ``end`` count the UTF-8 bytes of
     the lower-cased text.
-    Items under ``SHORTEST`` bytes are too common to tell and are left out, as
-    are null texts; repeated rows are reported once each.
+    Items under ``SHORTEST_EDITED`` bytes are found unedited only.  Those shorter
+    than a q-gram are common words and are left out, as are null texts; repeated
+    rows are reported once each.
     """
     fields = [T.StructField("doc", docs.schema[id_col].dataType), T.StructField("item", items.schema[item_col].dataType)]
     schema = T.StructType(fields + [T.StructField(name, T.LongType()) for name in ("start", "end", "edits")])

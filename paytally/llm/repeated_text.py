@@ -96,6 +96,8 @@ def runs(data: bytes) -> tuple[np.ndarray, ...]:
     """
     if len(data) < LENGTH:
         return (np.zeros(0, np.int64),) * 5
+    if len(data) > 1 << PLACE_BITS:
+        raise ValueError(f"a text of {len(data)} bytes is longer than the {1 << PLACE_BITS} that can be compared; cut it first")
     hashes = Hashes(data)
     group = hashes.groups(CONTEXT)
     placed = group >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(group), dtype=np.uint64)

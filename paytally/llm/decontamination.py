@@ -70,10 +70,10 @@ class Items:
         self.texts = [text.lower().encode() for text in texts]
         grams = [q_grams(text) for text in self.texts]
         gram = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
-        item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.zeros(0, np.int64)
         order = np.argsort(gram, kind="stable")
-        self.gram, self.item, self.place = gram[order], item[order], place[order]
+        # A q-gram's place counts through all items, one after the other; ``start`` is where each begins.
+        self.gram, self.place = gram[order], order.astype(np.int32)
+        self.start = np.cumsum([0, *map(len, grams)])[:-1]
         length = np.array([len(text) for text in self.texts], np.int64)
         self.edits = np.where(length < SHORTEST_EDITED, 0, np.minimum(length * EDIT_PERCENT // 100, length // Q - 1))
         self.bound = length + 1 - Q * (self.edits + 1)
@@ -93,7 +93,9 @@ class Items:
         first, last = np.searchsorted(self.gram, gram[at]), np.searchsorted(self.gram, gram[at], "right")
         times = last - first
         hit = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item, diagonal = self.item[hit], np.repeat(at, times) - self.place[hit]
+        place = self.place[hit]
+        item = np.searchsorted(self.start, place, "right") - 1
+        diagonal = np.repeat(at, times) - (place - self.start[item])
         band, within = np.divmod(diagonal, self.band[item])
         overlap = within <= self.edits[item]  # also the last diagonals of the band before
         key = np.concatenate([item, item[overlap]]) << 40 | np.concatenate([band, band[overlap] - 1]) + (1 << 39)

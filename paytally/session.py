@@ -22,16 +22,14 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Without that setting, jobs fall back to a folder under the SQL warehouse
-    (``spark.sql.warehouse.dir``), the location Spark itself uses for shared
-    tables.
+    A local session without that setting uses a folder under its SQL warehouse.  On a
+    cluster the setting is required, since a default folder may lie on one machine only.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = os.path.join(warehouse, "_paytally_work")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_paytally_work")
     return root
 
 

@@ -239,3 +239,24 @@ def test_timer_gives_a_due_summary_before_new_payments_count(spark):
     (last,) = processor.handleExpiredTimer((1, 2), processor.clock, fired)
     assert last.values.tolist() == [[1, 2, 9, 1, 9, "9.00", 40_000]]
     assert list(processor.handleExpiredTimer((1, 2), processor.clock, fired)) == []
+
+
+def test_keys_of_one_timer_group_are_each_due_on_their_own(spark):
+    now = [1000]
+    processor = _timer(now)
+    rows = lambda batch, *keys: iter([pd.DataFrame(
+        [(*key, n, decimal.Decimal(n), 7, 1, batch) for *key, n in keys],
+        columns=["customerId", "paymentType", "payments", "amount", "brandID", "transactionTypeId", "batch"],
+    )])
+    opening = pd.DataFrame({"customerId": [1, 9], "paymentType": [2, 2], "useTime": [10, 5], "total": [decimal.Decimal("0.50")] * 2, "brandID": [3, 3], "transactionTypeId": [1, 1]})
+    processor.handleInitialState((5,), opening, processor.clock)
+    assert processor.timers == []
+    assert list(processor.handleInputRows((5,), rows(0, (1, 2, 3), (4, 1, 2)), processor.clock)) == []
+    now[0] = 6000
+    assert list(processor.handleInputRows((5,), rows(1, (4, 1, 1)), processor.clock)) == [] and processor.timers == [11_000]
+    now[0] = 11_000
+    (first,) = processor.handleExpiredTimer((5,), processor.clock, SimpleNamespace(getExpiryTimeInMs=lambda: 11_000))
+    assert first.values.tolist() == [[1, 2, 7, 1, 13, "3.50", 11_000]] and processor.timers == [16_000]
+    now[0] = 16_000
+    (second,) = processor.handleExpiredTimer((5,), processor.clock, SimpleNamespace(getExpiryTimeInMs=lambda: 16_000))
+    assert second.values.tolist() == [[4, 1, 7, 1, 3, "3.00", 16_000]] and processor.timers == []

@@ -260,3 +260,35 @@ def test_keys_of_one_timer_group_are_each_due_on_their_own(spark):
     now[0] = 16_000
     (second,) = processor.handleExpiredTimer((5,), processor.clock, SimpleNamespace(getExpiryTimeInMs=lambda: 16_000))
     assert second.values.tolist() == [[4, 1, 7, 1, 3, "3.00", 16_000]] and processor.timers == []
+
+
+def test_bounded_timer_run_waits_for_the_batch_that_gives_the_last_summaries():
+    """Slow batches: the one that began after the gap ends long after the gap itself."""
+    began = lambda second, rows: {"timestamp": f"2026-06-01T00:00:{second:02d}.000Z", "numInputRows": rows}
+    ended = [began(0, 5), began(1, 0), began(9, 0), began(14, 0)]
+
+    class Query:
+        polls, stopped_after = 0, None
+        exception = staticmethod(lambda: None)
+
+        @property
+        def recentProgress(self):
+            self.polls += 1
+            return ended[: self.polls]
+
+        def stop(self):
+            self.stopped_after = self.polls
+
+    query = Query()
+    timer.run_until_quiet(query, dt.timedelta(seconds=10))
+    assert query.stopped_after == 4
+
+
+def test_many_small_activity_files_are_one_batch(spark, tmp_path):
+    paths = ingest.IngestPaths(str(tmp_path))
+    activity = ingest.key_activity(payments_df(spark, [(i, i, i, 1, 5, 3, 100) for i in range(40)]))
+    sinks.write_batch(activity.withColumn("batch", F.lit(0).cast("bigint")).repartition(20), paths.activity, 0)
+    seen = []
+    writer = ingest.activity_stream(spark, paths).writeStream.foreachBatch(lambda df, i: seen.append(df.count()))
+    aggregator.wait(writer.option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(), 300)
+    assert seen == [40]

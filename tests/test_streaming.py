@@ -292,3 +292,14 @@ def test_many_small_activity_files_are_one_batch(spark, tmp_path):
     writer = ingest.activity_stream(spark, paths).writeStream.foreachBatch(lambda df, i: seen.append(df.count()))
     aggregator.wait(writer.option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(), 300)
     assert seen == [40]
+
+
+def test_payments_after_the_watermark_are_not_scanned_for_summaries(spark, tmp_path, monkeypatch):
+    """With a long delay nothing is settled, so no batch may scan what it only carries on."""
+    scanned, scan = [], aggregator.bursts.quiet_period_summaries
+    monkeypatch.setattr(aggregator.bursts, "quiet_period_summaries", lambda rows, *a, **k: scanned.append(rows.count()) or scan(rows, *a, **k))
+    job = aggregator.Aggregator(aggregator.AggregatorPaths(str(tmp_path / "out")), gap=GAP, delay=dt.timedelta(days=3650))
+    rows = payments_df(spark)
+    _feed(spark, tmp_path, [rows.filter("src_offset < 5"), rows.filter("src_offset >= 5")], lambda part: job.start(part, ingest.land_batch))
+    job.finish(spark)
+    assert scanned == [0, 0, 9] and _summaries(spark, job.paths) == expected_rows()

@@ -86,3 +86,18 @@ def test_running_totals_and_latest(spark):
     assert latest == {(1, 1): (14, 7), (1, 2): (20, -1), (2, 1): (29, 9)}
     tot = {(r.customerId, r.paymentType): (r.useTime, r.totalAmount) for r in totals.totals_by_key(df).collect()}
     assert tot[(1, 1)] == (5, decimal.Decimal("1500000.00"))
+
+
+@pytest.mark.parametrize("busy", [0, 3, 100])
+def test_keys_in_one_piece_give_the_summaries_of_sliced_keys(spark, busy):
+    opening = spark.createDataFrame([(1, 1, 10, decimal.Decimal("1000000.00"))], "customerId int, paymentType int, opening_use_time bigint, opening_total decimal(28,2)")
+    unplaced = payments_df(spark).limit(1).selectExpr("* except (customerId)", "cast(null as int) as customerId")
+    payments = payments_df(spark).unionByName(unplaced)
+    for stored in (None, opening):
+        got = bursts.summaries_by_key(payments, GAP, stored, busy)
+        assert _summary_tuples(got) == _summary_tuples(bursts.quiet_period_summaries(payments, GAP, stored, deduplicate=False))
+
+
+def test_keys_in_one_piece_are_shuffled_once(spark, capsys):
+    bursts.summaries_by_key(payments_df(spark), GAP).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

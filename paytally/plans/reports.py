@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paytally import session
-from paytally.functions.timing import DEFAULT_GAP
-from paytally.operators import bursts, decode, dedup, repeats
+from paytally.functions.timing import DEFAULT_GAP, micros
+from paytally.operators import bursts, decode, dedup, ordered_scan, repeats
 from paytally.plans.batch import landed_message_payments
 from paytally.schemas import AMOUNT, KEY, MESSAGE_POSITION, TOTAL
 from paytally.sources import tables
@@ -144,13 +144,43 @@ def run_payment_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_health(tables.payment_messages(spark, tables_dir))
 
 
-def publication_delays(payments: DataFrame, gap: dt.timedelta | float = DEFAULT_GAP) -> DataFrame:
+def publication_delays(payments: DataFrame, gap: dt.timedelta | float = DEFAULT_GAP, busy: int = bursts.BUSY) -> DataFrame:
     """Per key, how long its payments wait for the summary that first counts them.
 
     A payment waits from its record time until its burst is closed, so the bursts'
     starts, sizes and ends give the longest and the average wait.  ``payments``
-    holds each payment once and is read several times.
+    holds each payment once and is read several times.  Only the timelines of keys
+    with more than ``busy`` payments are cut into slices.
     """
+    placed = payments.dropna(subset=[*KEY, "record_ts"])
+    sliced = bursts.of_busy_keys(placed, busy)
+    if sliced is None:
+        return _delays_in_one_piece(placed, gap)
+    return _delays_in_one_piece(placed.filter(~sliced), gap).unionByName(_delays_by_slices(placed.filter(sliced), gap))
+
+
+def _delays_in_one_piece(payments: DataFrame, gap: dt.timedelta | float) -> DataFrame:
+    """``publication_delays`` with each key's record times put in order by one task."""
+    by_key, t, wide = Window.partitionBy(*KEY).orderBy("t"), F.col("t"), "decimal(38,0)"
+    timed = payments.select(*KEY, F.unix_micros("record_ts").alias("t")).select(
+        "*", F.row_number().over(by_key).alias("n"), F.lag("t").over(by_key).alias("before"), F.lead("t").over(by_key).alias("next")
+    )
+    opens = F.col("before").isNull() | ordered_scan.closes_burst(t, F.col("before"), gap)
+    upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = timed.select("*", *(F.last(F.when(opens, F.col(name)), ignorenulls=True).over(upto).alias(f"first_{name}") for name in ("t", "n")))
+    closes, emitted = ordered_scan.closes_burst(F.col("next"), t, gap), t + F.lit(micros(gap))
+    sums = placed.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("payments"),
+        (F.max(F.when(closes, emitted - F.col("first_t"))) / 1e6).alias("longest_wait_s"),
+        F.sum(F.when(closes, (F.col("n") - F.col("first_n") + 1) * emitted.cast(wide))).cast(wide).alias("emitted"),
+        F.sum(t.cast("decimal(20,0)")).cast(wide).alias("made"),
+    )
+    mean = (F.col("emitted") - F.col("made")).cast("double") / F.col("payments") / 1e6
+    return sums.select(*KEY, "payments", "longest_wait_s", mean.alias("mean_wait_s"))
+
+
+def _delays_by_slices(payments: DataFrame, gap: dt.timedelta | float) -> DataFrame:
+    """``publication_delays`` with each key's timeline cut into slices, for keys too busy for one task."""
     closings = session.land(bursts.burst_closings(payments, gap, deduplicate=False), "delay-closings")
     emitted, wide = F.unix_micros("emit_ts"), "decimal(38,0)"
     waits = bursts.deltas_between(closings, gap).groupBy(*KEY).agg(

@@ -118,7 +118,9 @@ def test_quantiles_of_a_busy_key(spark):
         assert sum(x <= row[name] for x in amounts) / len(amounts) >= q - 0.02
 
 
-def test_publication_delays(spark, folder, landed):
+@pytest.mark.parametrize("busy", [bursts.BUSY, 20, 0])
+def test_publication_delays(spark, folder, landed, busy):
+    """The same for keys in one piece and for keys cut into slices."""
     by_key = defaultdict(list)
     for row in landed:
         by_key[row.customerId, row.paymentType].append(row.record_ts)
@@ -131,7 +133,7 @@ def test_publication_delays(spark, folder, landed):
                 end = time + bursts.DEFAULT_GAP
             waits.append((end - time).total_seconds())
         want[key] = (len(waits), max(waits), sum(waits) / len(waits))
-    found = {tuple(row)[:2]: tuple(row)[2:] for row in reports.publication_delays(spark.createDataFrame(landed, PAYMENTS)).collect()}
+    found = {tuple(row)[:2]: tuple(row)[2:] for row in reports.publication_delays(spark.createDataFrame(landed, PAYMENTS), busy=busy).collect()}
     assert found.keys() == want.keys()
     assert all(found[key] == pytest.approx(want[key], abs=1e-5) for key in want)
 
